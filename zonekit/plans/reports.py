@@ -278,17 +278,27 @@ def inspection_asset_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     pipes = None
     for network, layer in ((SANITARY, "sani_lines"), (STORM, "storm_lines")):
         p = read_table(spark, data_dir, layer).select(
-            F.lit(network).alias("_net"), "facility_id", F.col("shape").alias("pipe_shape")
+            F.lit(network).alias("_pipe_net"), "facility_id", F.col("shape").alias("pipe_shape")
         )
         pipes = p if pipes is None else pipes.unionByName(p)
     # Rows with one facility_id are copies; keep one.
-    pipes = pipes.dropDuplicates(["_net", "facility_id"]).withColumn("_found", F.lit(True))
+    pipes = pipes.dropDuplicates(["_pipe_net", "facility_id"]).withColumn("_found", F.lit(True))
     j = tv.select("inspection_id", "asset_id", F.rtrim("network").alias("_net"), "shape").join(
-        pipes, (F.col("_net") == pipes["_net"]) & (F.col("asset_id") == F.col("facility_id")), "left"
+        pipes, (F.col("_net") == F.col("_pipe_net")) & (F.col("asset_id") == F.col("facility_id")), "left"
     )
+    # Prepared shapes are materialized as columns in their own projections, so
+    # each is built once per row rather than at every field reference.
     scale = _CFG.grid.scale
-    a = prepare_from_fixed(F.col("shape"), fixed_parts(F.col("shape"), scale))
-    b = prepare_from_fixed(F.col("pipe_shape"), fixed_parts(F.col("pipe_shape"), scale))
-    issue = F.when(F.col("_found").isNull(), F.lit("missing_asset")).when(~intersects(a, b), F.lit("no_contact"))
+    j = j.select(
+        "inspection_id", "asset_id", "_found", "shape", "pipe_shape",
+        fixed_parts(F.col("shape"), scale).alias("_fa"), fixed_parts(F.col("pipe_shape"), scale).alias("_fb"),
+    ).select(
+        "inspection_id", "asset_id", "_found",
+        prepare_from_fixed(F.col("shape"), F.col("_fa")).alias("_a"),
+        prepare_from_fixed(F.col("pipe_shape"), F.col("_fb")).alias("_b"),
+    )
+    issue = F.when(F.col("_found").isNull(), F.lit("missing_asset")).when(
+        ~intersects(F.col("_a"), F.col("_b")), F.lit("no_contact")
+    )
     return j.select("inspection_id", "asset_id", issue.alias("issue")).where(F.col("issue").isNotNull())
 

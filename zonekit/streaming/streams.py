@@ -29,12 +29,19 @@ from .sink import KeyedTable
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A source table as a stream of its files, with its declared schema."""
+    """A source table as a stream of its files, with its declared schema.
+
+    A table stored as a folder of files streams that folder; a table stored as
+    one file streams its parent folder restricted to that file's name.
+    """
     path = table_path(data_dir, table)
-    check_schema(spark.read.parquet(path).schema, SCHEMAS[table], path)
-    return (
-        spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    )
+    static = spark.read.parquet(path)
+    check_schema(static.schema, SCHEMAS[table], path)
+    files = static.inputFiles()
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _zone_index(spark: SparkSession, data_dir: str, cfg: RefreshConfig) -> SpatialIndex:
