@@ -130,7 +130,9 @@ def point_inside(p: Column, g: Column) -> Column:
         right = ((t > 0) & (s["by"] > s["ay"])) | ((t < 0) & (s["by"] < s["ay"]))
         return straddles & right
 
-    return in_box & (F.size(F.filter(g["segs"], crosses)) % 2 == 1)
+    # Parity of the crossings, folded without building an intermediate array.
+    odd = F.aggregate(g["segs"], F.lit(False), lambda acc, s: acc != crosses(s))
+    return in_box & odd
 
 
 def intersects(a: Column, b: Column) -> Column:
@@ -142,8 +144,11 @@ def intersects(a: Column, b: Column) -> Column:
     empty shapes give false.
     """
     boxes = (a["x0"] <= b["x1"]) & (b["x0"] <= a["x1"]) & (a["y0"] <= b["y1"]) & (b["y0"] <= a["y1"])
-    near_a = F.filter(a["segs"], lambda s: _seg_box_meets(s, b["x0"], b["y0"], b["x1"], b["y1"]))
-    edges = F.exists(near_a, lambda s: F.exists(b["segs"], lambda t: segments_meet(s, t)))
+    edges = F.exists(
+        a["segs"],
+        lambda s: _seg_box_meets(s, b["x0"], b["y0"], b["x1"], b["y1"])
+        & F.exists(b["segs"], lambda t: segments_meet(s, t)),
+    )
     b_in_a = a["poly"] & F.exists(b["firsts"], lambda p: point_inside(p, a))
     a_in_b = b["poly"] & F.exists(a["firsts"], lambda p: point_inside(p, b))
     test = (a["srid"] == b["srid"]) & boxes & (edges | b_in_a | a_in_b)

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,9 @@ class SpatialIndex:
     grid: GridSpec
 
     @classmethod
-    def build(cls, left: DataFrame, grid: GridSpec = GridSpec(), shape: str = "shape") -> "SpatialIndex":
+    def build(
+        cls, left: DataFrame, grid: GridSpec = GridSpec(), shape: str = "shape", persist: bool = True
+    ) -> "SpatialIndex":
         keep = [c for c in left.columns if c != shape]
         prepared = prepare(left, shape, keep, grid.scale, _LG)
         g = F.col(_LG)
@@ -92,6 +95,11 @@ class SpatialIndex:
             *keep, _LG, "_lvl", F.explode(_cells(g, cs)).alias("_cell")
         ).select(*keep, _LG, "_lvl", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
 
+        if persist:
+            # The cut left side is as large as the buffer table, not the
+            # layers; keeping it saves re-preparing every buffer for each layer
+            # joined against it.  Lost blocks are recomputed from the scan.
+            cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
         # One small job over the left side: which grid levels are in use and
         # how large the cut side is, to choose broadcast or salted shuffle.
         est_bytes = F.lit(96) + F.size(g["segs"]) * F.lit(48) + F.size(g["firsts"]) * F.lit(24)

@@ -41,7 +41,7 @@ def run_refresh(
     """Compute the refreshed buffer table and publish it once under
     ``target_root``; returns the committed version.  The source table is only
     read, never overwritten."""
-    job = ZoneRefresh(spark, data_dir, config)
+    job = ZoneRefresh(spark, data_dir, config, one_join=True)
     expected = job.zones.count()
     return publish(job.refreshed(corrected), target_root, expected_rows=expected, unique_key="objectid")
 
@@ -62,7 +62,7 @@ def corrected_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_refreshed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a refreshed buffer table and read the current version back."""
-    job = ZoneRefresh(spark, data_dir)
+    job = ZoneRefresh(spark, data_dir, one_join=True)
     root = new_folder(spark, "published")
     publish(job.refreshed(), root, expected_rows=job.zones.count(), unique_key="objectid")
     return read_current(spark, root).select("objectid", "project_id", "project_type")
@@ -90,7 +90,7 @@ def merge_zone_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per derived column: buffers whose value a refresh changes (NULL and a
     value differ, two NULLs do not), and how many of those become NULL."""
-    job = ZoneRefresh(spark, data_dir)
+    job = ZoneRefresh(spark, data_dir, one_join=True)
     old = job.zones.select("objectid", *[F.col(c).alias(f"o_{c}") for c in DERIVED_NAMES])
     new = job.refreshed().select("objectid", *[F.col(c).alias(f"n_{c}") for c in DERIVED_NAMES])
     j = old.join(new, "objectid")
@@ -111,7 +111,7 @@ def refresh_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per project id of the refreshed table, as the detail reports show it."""
-    refreshed = ZoneRefresh(spark, data_dir).refreshed()
+    refreshed = ZoneRefresh(spark, data_dir, one_join=True).refreshed()
     per = refreshed.where(F.col("project_id").isNotNull()).groupBy("project_id")
 
     def any_yes(c: str):

@@ -118,7 +118,7 @@ def detail_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refreshed_buffers(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
     """The refreshed buffer table (not yet published)."""
-    return _job(spark, data_dir).refreshed(corrected=corrected)
+    return ZoneRefresh(spark, data_dir, one_join=True).refreshed(corrected=corrected)
 
 
 def zone_keyed_inspection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,19 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import NO_RATING, SANITARY, STORM, UNKNOWN_MAINTAINER, UNKNOWN_MATERIAL, RefreshConfig
+from ..config import (
+    FORCE_MAIN,
+    HIGH_PRIORITY,
+    LOW_PRIORITY,
+    NO_RATING,
+    PUMP_STATION,
+    SANITARY,
+    STORM,
+    UNKNOWN_MAINTAINER,
+    UNKNOWN_MATERIAL,
+    RefreshConfig,
+)
+from ..functions.geometry import line_length
 from ..functions.text import blank_label, text_equals
 from ..functions.timeutil import ts_literal
 from ..operators.ranking import desc_key, first_by, most_frequent, top_value
@@ -29,6 +41,7 @@ from ..operators.spatial_join import SpatialIndex
 from ..operators.updates import set_where, update_from
 from ..sources.schemas import DERIVED_NAMES
 from ..sources.tables import Sources
+from ..sources.workspace import new_folder
 from . import staging, summaries
 
 ZONE_KEYS = ["objectid", "project_id"]
@@ -111,10 +124,33 @@ class ZoneRefresh:
     every stage that needs them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, config: RefreshConfig = RefreshConfig()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        config: RefreshConfig = RefreshConfig(),
+        one_join: bool = False,
+    ):
+        """``one_join`` joins the buffers once with the union of all layers and
+        derives every per-buffer summary from that; a full refresh uses it,
+        single-stage jobs join only the layer they need."""
         self.spark = spark
         self.cfg = config
         self.src = Sources(spark, data_dir)
+        self.one_join = one_join
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Write a per-buffer summary once to the shared checkpoint folder.
+
+        A summary is buffer-sized however large its layer, and several outputs
+        read it with different columns, which would otherwise repeat the
+        layer's spatial join.  Reading it back also cuts the lineage: the plans
+        built on it stay small, and a lost executor's share is re-read rather
+        than recomputed from the layer scan.
+        """
+        path = new_folder(self.spark, "summaries")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # ----------------------------------------------------------------- inputs
     @cached_property
@@ -133,29 +169,101 @@ class ZoneRefresh:
         return staging.inspections(self.src["tv_inspections"], self.cfg, network)
 
     # ------------------------------------------------------ per-buffer joins
+    @cached_property
+    def unified(self) -> DataFrame:
+        """Every layer's per-buffer figures from a single spatial join."""
+        cfg = self.cfg
+        col = F.col
+        insp = self._staged_inspections(None)
+        lines_s = self.src["sani_lines"]
+        lines_t = self.src["storm_lines"]
+        layers = [
+            summaries.unified_layer(
+                insp.where(text_equals(col("network"), SANITARY)), "sani_insp",
+                rating=col("rating"), stale=col("stale"), ii=col("infiltration_count"), defect=col("structural_count"),
+            ),
+            summaries.unified_layer(
+                insp.where(text_equals(col("network"), STORM)), "storm_insp", rating=col("rating"), stale=col("stale")
+            ),
+            summaries.unified_layer(
+                lines_s, "sani_lines", k1=F.rtrim(col("maintainer")), k2=F.rtrim(col("material")),
+                length_ft=line_length(col("shape")), flag=text_equals(col("line_type"), FORCE_MAIN),
+            ),
+            summaries.unified_layer(
+                lines_t, "storm_lines", k1=F.rtrim(col("maintainer")), k2=F.rtrim(col("material")),
+                length_ft=line_length(col("shape")),
+            ),
+            summaries.unified_layer(
+                self.src["sani_structures"], "sani_structures",
+                flag=text_equals(col("structure_type"), PUMP_STATION),
+            ),
+            summaries.unified_layer(self.src["storm_structures"], "storm_structures"),
+            summaries.unified_layer(self.capital, "capital"),
+            summaries.unified_layer(
+                staging.staged_requests(self.src["work_requests"], cfg), "requests", k1=F.rtrim(col("line_of_business"))
+            ),
+            summaries.unified_layer(
+                staging.priority_lines(self.src["priority_lines"], cfg), "priority",
+                hi=text_equals(col("priority"), HIGH_PRIORITY), lo=text_equals(col("priority"), LOW_PRIORITY),
+            ),
+        ]
+        return self._keep(summaries.unified_stats(self.index, layers))
+
+    def _view(self, layer: str) -> DataFrame:
+        return self.unified.where(F.col("layer") == layer)
+
+    def _lines_view(self, layer: str) -> DataFrame:
+        return self._view(layer).select(
+            *ZONE_KEYS,
+            F.col("k1").alias("maintainer_key"),
+            F.col("k2").alias("material_key"),
+            "pairs",
+            "length_ft",
+            F.col("flagged").alias("force_main_pairs"),
+        )
+
     @cached_property
     def inspection_stats(self) -> DataFrame:
         """Both networks from one join, for the full refresh."""
-        return summaries.inspection_stats(self.index, self._staged_inspections(None))
+        if self.one_join:
+            s, t = self._view("sani_insp"), self._view("storm_insp")
+            s = s.select(
+                "objectid", F.col("pairs").alias("sani_pairs"), F.col("max_rating").alias("sani_max"),
+                F.col("stale").alias("sani_stale"), F.col("ii").alias("sani_ii"), F.col("defect").alias("sani_defect"),
+            )
+            t = t.select(
+                "objectid", F.col("pairs").alias("storm_pairs"), F.col("max_rating").alias("storm_max"),
+                F.col("stale").alias("storm_stale"),
+            )
+            return s.join(t, "objectid", "full")
+        return self._keep(summaries.inspection_stats(self.index, self._staged_inspections(None)))
 
     def network_inspection_stats(self, network: str) -> DataFrame:
         return summaries.inspection_stats(self.index, self._staged_inspections(network))
 
     @cached_property
     def sani_line_groups(self) -> DataFrame:
-        return summaries.line_groups(self.index, self.src["sani_lines"])
+        if self.one_join:
+            return self._lines_view("sani_lines")
+        return self._keep(summaries.line_groups(self.index, self.src["sani_lines"]))
 
     @cached_property
     def storm_line_groups(self) -> DataFrame:
-        return summaries.line_groups(self.index, self.src["storm_lines"])
+        if self.one_join:
+            return self._lines_view("storm_lines")
+        return self._keep(summaries.line_groups(self.index, self.src["storm_lines"]))
 
     @cached_property
     def sani_point_stats(self) -> DataFrame:
-        return summaries.point_stats(self.index, self.src["sani_structures"])
+        if self.one_join:
+            return self._view("sani_structures").select(*ZONE_KEYS, "pairs", F.col("flagged").alias("pump_pairs"))
+        return self._keep(summaries.point_stats(self.index, self.src["sani_structures"]))
 
     @cached_property
     def storm_point_stats(self) -> DataFrame:
-        return summaries.feature_count(self.index, self.src["storm_structures"])
+        if self.one_join:
+            return self._view("storm_structures").select(*ZONE_KEYS, "pairs")
+        return self._keep(summaries.feature_count(self.index, self.src["storm_structures"]))
 
     @cached_property
     def capital(self) -> DataFrame:
@@ -165,18 +273,24 @@ class ZoneRefresh:
 
     @cached_property
     def capital_stats(self) -> DataFrame:
-        return summaries.feature_count(self.index, self.capital)
+        if self.one_join:
+            return self._view("capital").select(*ZONE_KEYS, "pairs")
+        return self._keep(summaries.feature_count(self.index, self.capital))
 
     @cached_property
     def request_groups(self) -> DataFrame:
-        return summaries.request_groups(
-            self.index, staging.staged_requests(self.src["work_requests"], self.cfg)
+        if self.one_join:
+            return self._view("requests").select(*ZONE_KEYS, F.col("k1").alias("lob_key"), "pairs")
+        return self._keep(
+            summaries.request_groups(self.index, staging.staged_requests(self.src["work_requests"], self.cfg))
         )
 
     @cached_property
     def priority_stats(self) -> DataFrame:
-        return summaries.priority_stats(
-            self.index, staging.priority_lines(self.src["priority_lines"], self.cfg)
+        if self.one_join:
+            return self._view("priority").select(*ZONE_KEYS, "hi", "lo")
+        return self._keep(
+            summaries.priority_stats(self.index, staging.priority_lines(self.src["priority_lines"], self.cfg))
         )
 
     # ------------------------------------------------------------ write-back

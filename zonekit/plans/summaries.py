@@ -109,3 +109,53 @@ def priority_stats(index: SpatialIndex, staged: DataFrame) -> DataFrame:
         .groupBy(*ZONE_KEYS)
         .agg(F.count_if(F.col("is_hi")).alias("hi"), F.count_if(F.col("is_lo")).alias("lo"))
     )
+
+
+# ---- all layers in one join ------------------------------------------------
+# Columns every staged layer is projected onto before the union; a layer
+# fills the ones it has and leaves the rest NULL.
+UNIFIED_COLUMNS = {
+    "layer": "string",
+    "k1": "string",
+    "k2": "string",
+    "rating": "string",
+    "stale": "boolean",
+    "ii": "bigint",
+    "defect": "bigint",
+    "length_ft": "double",
+    "flag": "boolean",
+    "hi": "boolean",
+    "lo": "boolean",
+}
+
+
+def unified_layer(df: DataFrame, layer: str, **cols) -> DataFrame:
+    """``df`` projected onto ``UNIFIED_COLUMNS`` plus its shape, tagged ``layer``."""
+    out = [F.lit(layer).alias("layer")]
+    for name, typ in UNIFIED_COLUMNS.items():
+        if name == "layer":
+            continue
+        out.append((cols[name] if name in cols else F.lit(None)).cast(typ).alias(name))
+    return df.select(*out, "shape")
+
+
+def unified_stats(index: SpatialIndex, layers: list[DataFrame]) -> DataFrame:
+    """One spatial join of the buffers against the union of all staged layers,
+    reduced in one aggregate per buffer, layer and layer keys (maintainer and
+    material for lines, line of business for requests).  The result is
+    buffer-sized whatever the size of the layers."""
+    right = layers[0]
+    for df in layers[1:]:
+        right = right.unionByName(df)
+    pairs = index.pairs(right)
+    return pairs.groupBy(*ZONE_KEYS, "layer", "k1", "k2").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.max("rating").alias("max_rating"),
+        F.count_if(F.col("stale")).alias("stale"),
+        F.sum("ii").alias("ii"),
+        F.sum("defect").alias("defect"),
+        F.sum("length_ft").alias("length_ft"),
+        F.count_if(F.col("flag")).alias("flagged"),
+        F.count_if(F.col("hi")).alias("hi"),
+        F.count_if(F.col("lo")).alias("lo"),
+    )
