@@ -113,7 +113,7 @@ def test_reports_match_sql(spark, name, dataset):
     assert got.columns == cols
 
     def norm(v):
-        if v is None or v is pd.NaT:
+        if v is None or v is pd.NaT or v is pd.NA:
             return None
         if hasattr(v, "to_pydatetime"):
             return v.to_pydatetime()
