@@ -137,7 +137,7 @@ def work_request_counts(zones, requests, named_only=False):
 
 
 def primary_attributes(zones, lines):
-    """The source job's ranking, per the stage statement."""
+    """The default ranking: most summary rows, longest single summary row."""
     import math
 
     def length(s):

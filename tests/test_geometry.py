@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_geometry as bg
-import reference_model as ref
+import rule_model as ref
 from conftest import data_dir
 from zonekit.config import GridSpec
 from zonekit.functions.geometry import line_length, shape_problem

@@ -3,7 +3,7 @@ the copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-import reference_model as ref
+import rule_model as ref
 from conftest import data_dir
 from zonekit.plans import queries
 

@@ -73,7 +73,7 @@ class GridSpec:
 class RefreshConfig:
     """Parameters of one refresh run.
 
-    ``as_of`` replaces the wall-clock reads of a live database job, so a rerun
+    ``as_of`` stands in for the current time, so a rerun
     with the same inputs gives the same table.  Look-backs are whole years and
     are applied as calendar intervals (29 February clamps to the 28th).
     """

@@ -7,7 +7,7 @@ work is one join per source layer against one shared index of the buffers
 (nine joins for the twenty-eight columns); each join is reduced per buffer in
 one aggregate, pooled per ``project_id`` and written back by key.
 
-Pooling follows the source job: a summary is grouped on the project id alone,
+Summaries are pooled on the project id alone,
 so buffers that share an id share every pooled value, a feature meeting two of
 them counts twice, and buffers with a NULL id never join back and keep their
 old values (the call counts excepted, which every buffer receives).
@@ -79,8 +79,8 @@ def pool(zone_keys: DataFrame, per_zone: DataFrame, aggs: dict[str, Column]) ->
 
 
 # Pooled figures over per-buffer summaries; a buffer meeting nothing has NULL
-# figures.  The stale counts add one for every such buffer, as the outer join
-# of the source job pads it with an undated row.
+# figures.  The stale counts add one for every such buffer: a buffer meeting
+# nothing counts as one undated inspection.
 def inspection_aggregates(matched_only: bool = False) -> dict[str, Column]:
     def stale(prefix: str) -> Column:
         padded = F.lit(0) if matched_only else F.count_if(_zero(F.col(f"{prefix}_pairs")) == 0)
@@ -417,7 +417,7 @@ class ZoneRefresh:
         )
 
     def primary_attributes_per_project(self, network: str, corrected: bool = False) -> DataFrame:
-        """The source job's ranking: the maintainer label on the most summary
+        """The default ranking: the maintainer label on the most summary
         rows, and the material label of the single longest summary row.  The
         corrected ranking counts line pairs per maintainer and sums lengths per
         material.  Ties go to the smaller label; lengths compare at 0.001 ft."""
@@ -498,9 +498,9 @@ class ZoneRefresh:
 
     def refreshed(self, corrected: bool = False) -> DataFrame:
         """The refreshed buffer table: same rows and columns as the input, the
-        28 derived columns recomputed.  ``corrected`` applies the rules the
-        source job's comments describe (lines per maintainer, length per
-        material, no phantom stale count, no uncategorised call fallback)."""
+        28 derived columns recomputed.  ``corrected`` switches to the alternative
+        rules (lines per maintainer, length per material, no stale count for
+        buffers meeting nothing, no uncategorised call fallback)."""
         wide = self.per_zone_wide()
         insp = inspection_aggregates()
         if corrected:
