@@ -140,7 +140,8 @@ class ZoneRefresh:
         self.one_join = one_join
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Write a per-buffer summary once to the shared checkpoint folder.
+        """In a full refresh, write a per-buffer summary once to the shared
+        checkpoint folder; a single-stage job reads it once and keeps it lazy.
 
         A summary is buffer-sized however large its layer, and several outputs
         read it with different columns, which would otherwise repeat the
@@ -148,6 +149,8 @@ class ZoneRefresh:
         built on it stay small, and a lost executor's share is re-read rather
         than recomputed from the layer scan.
         """
+        if not self.one_join:
+            return df
         path = new_folder(self.spark, "summaries")
         df.write.parquet(path)
         return self.spark.read.parquet(path)
