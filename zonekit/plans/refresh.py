@@ -130,13 +130,15 @@ class ZoneRefresh:
         data_dir: str,
         config: RefreshConfig = RefreshConfig(),
         one_join: bool = False,
+        tables: dict[str, DataFrame] | None = None,
     ):
         """``one_join`` joins the buffers once with the union of all layers and
         derives every per-buffer summary from that; a full refresh uses it,
-        single-stage jobs join only the layer they need."""
+        single-stage jobs join only the layer they need.  ``tables`` replaces
+        some source tables with DataFrames."""
         self.spark = spark
         self.cfg = config
-        self.src = Sources(spark, data_dir)
+        self.src = Sources(spark, data_dir, tables)
         self.one_join = one_join
 
     def _keep(self, df: DataFrame) -> DataFrame:

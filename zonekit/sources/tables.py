@@ -91,12 +91,19 @@ def read_remote(
 
 
 class Sources:
-    """The source tables of one refresh, read lazily from one data folder."""
+    """The source tables of one refresh, read lazily from one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``tables`` supplies some tables as DataFrames instead (checked against
+    their declared schemas), e.g. a subset of the buffers to refresh.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
+        for name, df in (tables or {}).items():
+            check_schema(df.schema, SCHEMAS[name], name)
+            self._cache[name] = df.select(*SCHEMAS[name].fieldNames())
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
