@@ -82,7 +82,9 @@ def prepare_from_fixed(shape: Column, parts: Column) -> Column:
 
 
 def _sign(e: Column) -> Column:
-    return F.when(e > 0, F.lit(1)).when(e < 0, F.lit(-1)).otherwise(F.lit(0))
+    # One evaluation of ``e``; casting a non-zero long to double never gives
+    # zero, so the sign is exact.
+    return F.signum(e)
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
@@ -127,7 +129,8 @@ def point_inside(p: Column, g: Column) -> Column:
     def crosses(s: Column) -> Column:
         straddles = (s["ay"] > p["y"]) != (s["by"] > p["y"])
         t = (s["bx"] - s["ax"]) * (p["y"] - s["ay"]) - (p["x"] - s["ax"]) * (s["by"] - s["ay"])
-        right = ((t > 0) & (s["by"] > s["ay"])) | ((t < 0) & (s["by"] < s["ay"]))
+        # The crossing lies right of p when t and the edge's rise share a sign.
+        right = F.signum(t) * F.signum(s["by"] - s["ay"]) > 0
         return straddles & right
 
     # Parity of the crossings, folded without building an intermediate array.
