@@ -38,12 +38,15 @@ _G = "_g"
 _LG, _RG = "_lg", "_rg"
 
 
-def prepare(df: DataFrame, shape: str, keep: list[str], scale: int, out: str = _G) -> DataFrame:
+def prepare(
+    df: DataFrame, shape: str, keep: list[str], scale: int, out: str = _G, drop_unusable: bool = True
+) -> DataFrame:
     """Keep ``keep`` columns and the prepared geometry of ``shape`` as ``out``;
-    rows with NULL or empty shapes are dropped (they intersect nothing)."""
+    rows with NULL or empty shapes (which intersect nothing) are dropped unless
+    ``drop_unusable`` is false, when their prepared geometry is NULL."""
     staged = df.select(*keep, F.col(shape).alias("_shape"), fixed_parts(F.col(shape), scale).alias("_fx"))
     prepared = staged.select(*keep, prepare_from_fixed(F.col("_shape"), F.col("_fx")).alias(out))
-    return prepared.where(F.col(out).isNotNull())
+    return prepared.where(F.col(out).isNotNull()) if drop_unusable else prepared
 
 
 def _cells(g: Column, cs: Column) -> Column:

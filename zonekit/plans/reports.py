@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import COUNTY_PROJECT_TYPE, SANITARY, STORM, STORM_PROJECT_TYPE, TARGET_SRID, RefreshConfig
-from ..functions.geometry import fixed_parts, intersects, is_empty, line_length, prepare_from_fixed
+from ..functions.geometry import intersects, is_empty, line_length
+from ..operators.spatial_join import prepare
 from ..functions.text import text_equals
 from ..sources.schemas import ASSET_LAYERS, SPATIAL_TABLES
 from ..sources.tables import read_table
@@ -275,28 +276,25 @@ def inspection_asset_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     tv = staging.inspections(read_table(spark, data_dir, "tv_inspections"), _CFG).where(
         F.col("asset_id").isNotNull()
     )
+    scale = _CFG.grid.scale
     pipes = None
     for network, layer in ((SANITARY, "sani_lines"), (STORM, "storm_lines")):
-        p = read_table(spark, data_dir, layer).select(
-            F.lit(network).alias("_pipe_net"), "facility_id", F.col("shape").alias("pipe_shape")
-        )
+        p = read_table(spark, data_dir, layer).select(F.lit(network).alias("_pipe_net"), "facility_id", "shape")
         pipes = p if pipes is None else pipes.unionByName(p)
-    # Rows with one facility_id are copies; keep one.
-    pipes = pipes.dropDuplicates(["_pipe_net", "facility_id"]).withColumn("_found", F.lit(True))
-    j = tv.select("inspection_id", "asset_id", F.rtrim("network").alias("_net"), "shape").join(
-        pipes, (F.col("_net") == F.col("_pipe_net")) & (F.col("asset_id") == F.col("facility_id")), "left"
-    )
-    # Prepared shapes are materialized as columns in their own projections, so
-    # each is built once per row rather than at every field reference.
-    scale = _CFG.grid.scale
-    j = j.select(
-        "inspection_id", "asset_id", "_found", "shape", "pipe_shape",
-        fixed_parts(F.col("shape"), scale).alias("_fa"), fixed_parts(F.col("pipe_shape"), scale).alias("_fb"),
-    ).select(
-        "inspection_id", "asset_id", "_found",
-        prepare_from_fixed(F.col("shape"), F.col("_fa")).alias("_a"),
-        prepare_from_fixed(F.col("pipe_shape"), F.col("_fb")).alias("_b"),
+    # Rows with one facility_id are copies; keep one.  Shapes are prepared in
+    # their own projections, once per row, before the key join.
+    pipes = prepare(
+        pipes.dropDuplicates(["_pipe_net", "facility_id"]), "shape", ["_pipe_net", "facility_id"], scale, "_b", False
+    ).withColumn("_found", F.lit(True))
+    tv = prepare(
+        tv.select("inspection_id", "asset_id", F.rtrim("network").alias("_net"), "shape"),
+        "shape",
+        ["inspection_id", "asset_id", "_net"],
+        scale,
+        "_a",
+        False,
     )
+    j = tv.join(pipes, (F.col("_net") == F.col("_pipe_net")) & (F.col("asset_id") == F.col("facility_id")), "left")
     issue = F.when(F.col("_found").isNull(), F.lit("missing_asset")).when(
         ~intersects(F.col("_a"), F.col("_b")), F.lit("no_contact")
     )
