@@ -483,6 +483,8 @@ class ZoneRefresh:
     # ----------------------------------------------------------- full refresh
     def per_zone_wide(self) -> DataFrame:
         """Every per-buffer figure of the nine layer joins on one row per buffer."""
+        if self.one_join:
+            return self._wide_from_unified()
         parts = [
             self.inspection_stats,
             summaries.line_stats(self.sani_line_groups).select(
@@ -501,6 +503,35 @@ class ZoneRefresh:
             wide = wide.join(p.drop("project_id"), "objectid", "left")
         return wide
 
+    def _wide_from_unified(self) -> DataFrame:
+        """``per_zone_wide`` from the single-join summary: one conditional
+        aggregate over its rows instead of a join per layer."""
+        layer = F.col("layer")
+
+        def total(name: str, col: str) -> Column:
+            return F.sum(F.when(layer == name, F.col(col)))
+
+        figures = self.unified.groupBy("objectid").agg(
+            total("sani_insp", "pairs").alias("sani_pairs"),
+            F.max(F.when(layer == "sani_insp", F.col("max_rating"))).alias("sani_max"),
+            total("sani_insp", "stale").alias("sani_stale"),
+            total("sani_insp", "ii").alias("sani_ii"),
+            total("sani_insp", "defect").alias("sani_defect"),
+            total("storm_insp", "pairs").alias("storm_pairs"),
+            F.max(F.when(layer == "storm_insp", F.col("max_rating"))).alias("storm_max"),
+            total("storm_insp", "stale").alias("storm_stale"),
+            total("sani_lines", "pairs").alias("sl_pairs"),
+            total("sani_lines", "flagged").alias("sl_force"),
+            total("storm_lines", "pairs").alias("tl_pairs"),
+            total("sani_structures", "pairs").alias("ss_pairs"),
+            total("sani_structures", "flagged").alias("ss_pumps"),
+            total("storm_structures", "pairs").alias("ts_pairs"),
+            total("capital", "pairs").alias("cip_pairs"),
+            total("priority", "hi").alias("hi"),
+            total("priority", "lo").alias("lo"),
+        )
+        return self.zone_keys.join(figures, "objectid", "left")
+
     def refreshed(self, corrected: bool = False) -> DataFrame:
         """The refreshed buffer table: same rows and columns as the input, the
         28 derived columns recomputed.  ``corrected`` switches to the alternative
