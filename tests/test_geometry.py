@@ -117,3 +117,22 @@ def test_line_length_and_problems(spark):
     assert got[3] == (None, "null_shape")
     assert got[4][1] == "ring_not_closed"
     assert got[5][1] == "box_mismatch"
+
+
+@pytest.mark.parametrize("layer,key", [("project_buffers", "objectid"), ("project_boundaries", "project_ref")])
+def test_both_sides_on_several_levels(spark, layer, key):
+    d = data_dir("odd")
+    zones = read_table(spark, d, "project_buffers").select("objectid", "shape")
+    feats = read_table(spark, d, layer).select(F.col(key).alias("fid"), "shape")
+    if layer == "project_boundaries":
+        feats = feats.withColumn("shape", F.when(F.col("shape").isNotNull(), F.col("shape").withField("srid", F.lit(2913))))
+    want = _brute_pairs(zones.collect(), feats.collect(), "objectid", "fid")
+    # Cells far smaller than the shapes push both sides onto coarser levels.
+    for grid in (
+        GridSpec(cell_size=60.0, max_cells=4, coarsen=3, levels=4),
+        GridSpec(cell_size=60.0, max_cells=4, coarsen=3, levels=4, broadcast_bytes=0, salt_buckets=3),
+    ):
+        index = SpatialIndex.build(zones, grid)
+        assert len(index.levels) > 1
+        got = sorted((r[0], r[1]) for r in index.pairs(feats).collect())
+        assert got == want

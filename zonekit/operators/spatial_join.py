@@ -13,14 +13,24 @@ written as ordinary DataFrame operations:
 3. The exact test (:func:`zonekit.functions.geometry.intersects`) runs on the
    surviving candidates.
 
-The left side (the build side, e.g. project buffers) may hold shapes of very
-different sizes, so each left shape is placed on the finest grid level where
-it covers at most ``GridSpec.max_cells`` cells; the right side is cut on every
-level the left side uses.  The left side is broadcast when its estimated size
-is within ``GridSpec.broadcast_bytes``; otherwise both sides shuffle on the
-cell and the right side is spread over ``GridSpec.salt_buckets`` salts, the
-left side being copied to each salt, so a single dense cell (a hot spot that
-holds a large share of all rows) is split across many tasks.
+Shapes of very different sizes (buffers from 40 feet to over a mile, long
+pipes, large project boundaries) are each placed on the finest grid level
+where they cover at most ``GridSpec.max_cells`` cells, so no shape explodes
+into many cells.  A pair must meet at the coarser of its two shapes' levels,
+exactly once and without small-by-small candidates at coarse levels:
+
+* role 0: left shapes are cut at their own level; right shapes are cut at
+  every level the left side uses that is no finer than their own;
+* role 1: left shapes are also cut at every coarser level ("up" cells), and a
+  right shape coarser than level 0 is cut once more at its own level to meet
+  them.
+
+The role is part of the join key.  The left side is broadcast when its
+estimated size is within ``GridSpec.broadcast_bytes``; otherwise both sides
+shuffle on the cell and the right side is spread over
+``GridSpec.salt_buckets`` salts, the left side being copied to each salt, so a
+single dense cell (a hot spot that holds a large share of all rows) is split
+across many tasks.
 """
 
 from __future__ import annotations
@@ -67,6 +77,15 @@ def _cell_count(g: Column, cs: int) -> Column:
     return w * h
 
 
+def _own_level(g: Column, grid: GridSpec) -> Column:
+    """The finest grid level at which prepared shape ``g`` covers at most
+    ``grid.max_cells`` cells (the coarsest level when none does)."""
+    level = F.lit(grid.levels - 1)
+    for k in reversed(range(grid.levels - 1)):
+        level = F.when(_cell_count(g, grid.cell_units(k)) <= grid.max_cells, F.lit(k)).otherwise(level)
+    return level
+
+
 def _level_sizes(grid: GridSpec) -> Column:
     return F.array(*[F.lit(grid.cell_units(k)).cast("long") for k in range(grid.levels)])
 
@@ -89,26 +108,48 @@ class SpatialIndex:
         keep = [c for c in left.columns if c != shape]
         prepared = prepare(left, shape, keep, grid.scale, _LG)
         g = F.col(_LG)
-        level = F.lit(grid.levels - 1)
-        for k in reversed(range(grid.levels - 1)):
-            level = F.when(_cell_count(g, grid.cell_units(k)) <= grid.max_cells, F.lit(k)).otherwise(level)
-        with_level = prepared.withColumn("_lvl", level)
-        cs = F.element_at(_level_sizes(grid), F.col("_lvl") + 1)
-        cells = with_level.select(
-            *keep, _LG, "_lvl", F.explode(_cells(g, cs)).alias("_cell")
-        ).select(*keep, _LG, "_lvl", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
+        with_level = prepared.withColumn("_own", _own_level(g, grid))
+
+        # Own cells (role 0) at the shape's level, and "up" cells (role 1) at
+        # every coarser level, where features too large for the finer levels
+        # are cut.  A pair meets exactly once: at the coarser of the two
+        # shapes' levels.
+        def tag(level: int, role: int):
+            return lambda c: F.struct(
+                F.lit(level).alias("lvl"), F.lit(role).alias("role"), c["cx"].alias("cx"), c["cy"].alias("cy")
+            )
+
+        own = F.col("_own")
+        per_level = F.flatten(
+            F.array(
+                *[
+                    F.when(own == k, F.transform(_cells(g, F.lit(grid.cell_units(k)).cast("long")), tag(k, 0)))
+                    .when(own < k, F.transform(_cells(g, F.lit(grid.cell_units(k)).cast("long")), tag(k, 1)))
+                    .otherwise(F.array().cast("array<struct<lvl:int,role:int,cx:bigint,cy:bigint>>"))
+                    for k in range(grid.levels)
+                ]
+            )
+        )
+        cells = with_level.select(*keep, _LG, F.explode(per_level).alias("_cell")).select(
+            *keep,
+            _LG,
+            F.col("_cell.lvl").alias("_lvl"),
+            F.col("_cell.role").alias("_role"),
+            F.col("_cell.cx").alias("_cx"),
+            F.col("_cell.cy").alias("_cy"),
+        )
 
         if persist:
             # The cut left side is as large as the buffer table, not the
             # layers; keeping it saves re-preparing every buffer for each layer
             # joined against it.  Lost blocks are recomputed from the scan.
             cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-        # One small job over the left side: which grid levels are in use and
-        # how large the cut side is, to choose broadcast or salted shuffle.
+        # One small job over the left side: which grid levels hold its own
+        # cells and how large the cut side is, to choose broadcast or salting.
         est_bytes = F.lit(96) + F.size(g["segs"]) * F.lit(48) + F.size(g["firsts"]) * F.lit(24)
         stats = cells.agg(
             F.sum(est_bytes).alias("bytes"),
-            F.sort_array(F.collect_set("_lvl")).alias("levels"),
+            F.sort_array(F.collect_set(F.when(F.col("_role") == 0, F.col("_lvl")))).alias("levels"),
         ).first()
         size = stats["bytes"] or 0
         levels = list(stats["levels"] or [0])
@@ -119,26 +160,35 @@ class SpatialIndex:
         clash = set(keep) & set(self.columns)
         if clash:
             raise ValueError(f"columns on both sides of the spatial join: {sorted(clash)}")
-        prepared = prepare(right, shape, keep, self.grid.scale, _RG)
+        grid = self.grid
+        prepared = prepare(right, shape, keep, grid.scale, _RG)
         g = F.col(_RG)
+        own = _own_level(g, grid)
 
-        def tag(level: int):
+        def tag(level: int, role: int):
             # A one-argument lambda: transform would pass an element index to
             # a second parameter.
-            return lambda c: F.struct(F.lit(level).alias("lvl"), c["cx"].alias("cx"), c["cy"].alias("cy"))
-
-        per_level = F.flatten(
-            F.array(
-                *[
-                    F.transform(_cells(g, F.lit(self.grid.cell_units(k)).cast("long")), tag(k))
-                    for k in self.levels
-                ]
+            return lambda c: F.struct(
+                F.lit(level).alias("lvl"), F.lit(role).alias("role"), c["cx"].alias("cx"), c["cy"].alias("cy")
             )
-        )
-        cells = prepared.select(*keep, _RG, F.explode(per_level).alias("_cell")).select(
+
+        empty = F.array().cast("array<struct<lvl:int,role:int,cx:bigint,cy:bigint>>")
+        parts = []
+        for k in range(grid.levels):
+            cut = _cells(g, F.lit(grid.cell_units(k)).cast("long"))
+            if k in self.levels:
+                # Role 0: meets left shapes whose own level is k, when this
+                # shape is no larger (its own level is k or finer).
+                parts.append(F.when(own <= k, F.transform(cut, tag(k, 0))).otherwise(empty))
+            if k > 0:
+                # Role 1: a shape too large for the finer levels meets the
+                # "up" cells of finer left shapes at its own level.
+                parts.append(F.when(own == k, F.transform(cut, tag(k, 1))).otherwise(empty))
+        cells = prepared.select(*keep, _RG, F.explode(F.flatten(F.array(*parts))).alias("_cell")).select(
             *keep,
             _RG,
             F.col("_cell.lvl").alias("_lvl"),
+            F.col("_cell.role").alias("_role"),
             F.col("_cell.cx").alias("_cx"),
             F.col("_cell.cy").alias("_cy"),
         )
@@ -150,7 +200,7 @@ class SpatialIndex:
         right side's, without shapes."""
         rcells, rkeep = self._right_cells(right, shape)
         lcells = self.cells
-        keys = ["_srid", "_lvl", "_cx", "_cy"]
+        keys = ["_srid", "_lvl", "_role", "_cx", "_cy"]
         lcells = lcells.withColumn("_srid", F.col(f"{_LG}.srid"))
         rcells = rcells.withColumn("_srid", F.col(f"{_RG}.srid"))
         if self.broadcast:
