@@ -161,9 +161,10 @@ class SpatialIndex:
         if clash:
             raise ValueError(f"columns on both sides of the spatial join: {sorted(clash)}")
         grid = self.grid
-        prepared = prepare(right, shape, keep, grid.scale, _RG)
         g = F.col(_RG)
-        own = _own_level(g, grid)
+        # The level is a column of its own so each row computes it once.
+        prepared = prepare(right, shape, keep, grid.scale, _RG).withColumn("_rown", _own_level(g, grid))
+        own = F.col("_rown")
 
         def tag(level: int, role: int):
             # A one-argument lambda: transform would pass an element index to
