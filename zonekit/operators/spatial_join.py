@@ -155,6 +155,10 @@ class SpatialIndex:
         levels = list(stats["levels"] or [0])
         return cls(cells, keep, levels, size <= grid.broadcast_bytes, grid)
 
+    def release(self) -> None:
+        """Drop the kept cells once every result built on them is written."""
+        self.cells.unpersist()
+
     def _right_cells(self, right: DataFrame, shape: str) -> tuple[DataFrame, list[str]]:
         keep = [c for c in right.columns if c != shape]
         clash = set(keep) & set(self.columns)

@@ -43,7 +43,9 @@ def run_refresh(
     read, never overwritten."""
     job = ZoneRefresh(spark, data_dir, config, one_join=True)
     expected = job.zones.count()
-    return publish(job.refreshed(corrected), target_root, expected_rows=expected, unique_key="objectid")
+    version = publish(job.refreshed(corrected), target_root, expected_rows=expected, unique_key="objectid")
+    job.release()
+    return version
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,7 @@ def publish_refreshed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ZoneRefresh(spark, data_dir, one_join=True)
     root = new_folder(spark, "published")
     publish(job.refreshed(), root, expected_rows=job.zones.count(), unique_key="objectid")
+    job.release()
     return read_current(spark, root).select("objectid", "project_id", "project_type")
 
 
@@ -84,6 +87,7 @@ def merge_zone_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     root = new_folder(spark, "merged")
     publish(merged, root, expected_rows=job.zones.count(), unique_key="objectid")
+    job.release()
     return read_current(spark, root)
 
 

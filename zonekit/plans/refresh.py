@@ -298,6 +298,11 @@ class ZoneRefresh:
             summaries.priority_stats(self.index, staging.priority_lines(self.src["priority_lines"], self.cfg))
         )
 
+    def release(self) -> None:
+        """Drop the kept buffer index once the results built on it are written."""
+        if "index" in self.__dict__:
+            self.index.release()
+
     # ------------------------------------------------------------ write-back
     def _written(self, cols: list[str], pooled: DataFrame) -> DataFrame:
         """Buffers with ``cols`` taken from ``pooled`` by project id; NULL ids keep theirs."""
