@@ -201,3 +201,23 @@ def test_approximations_within_bounds(spark):
             assert asset in got_top and abs(got_top[asset] - n) <= 0.0025 * total
         if n < 0.0025 * total:
             assert asset not in got_top
+
+
+def test_age_quantiles_within_rank_error(spark):
+    d = data_dir(D)
+    recent = ref.relabel([r for r in table("work_requests") if r["request_date"] and r["request_date"] > ref.CUTOFF])
+    ages = defaultdict(list)
+    for z, f in ref.pairs(table("project_buffers"), recent):
+        ages[z["project_type"]].append((ref.AS_OF - f["request_date"]).total_seconds() / 86400.0)
+    got = {r.project_type: (r.pairs, r.p50, r.p90) for r in jobs.approx_request_age_quantiles(spark, d).collect()}
+    assert set(got) == set(ages)
+    for ptype, values in ages.items():
+        values.sort()
+        n = len(values)
+        pairs, p50, p90 = got[ptype]
+        assert pairs == n
+        for q, v in ((0.5, p50), (0.9, p90)):
+            lo = sum(1 for x in values if x < v - 1e-9)
+            hi = sum(1 for x in values if x <= v + 1e-9)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
