@@ -57,3 +57,16 @@ def test_daily_counts_match_batch(spark):
 
     have = sorted(((key(r), r["requests"]) for r in got.collect()), key=repr)
     assert have == sorted(((key(r), r["count"]) for r in want.collect()), key=repr)
+
+
+def test_keyed_table_replay_and_null_keys(spark):
+    root = new_folder(spark, "test-keyed")
+    table = KeyedTable(spark, root, ["day", "lob"])
+    schema = "day string, lob string, n long"
+    table.upsert(spark.createDataFrame([("d1", "a", 1), ("d1", None, 2)], schema), 0)
+    table.upsert(spark.createDataFrame([("d1", None, 5), ("d2", "a", 1)], schema), 1)
+    # A replayed batch id is already committed and changes nothing.
+    table.upsert(spark.createDataFrame([("d1", None, 99)], schema), 1)
+    got = {(r.day, r.lob): r.n for r in table.read().collect()}
+    assert got == {("d1", "a"): 1, ("d1", None): 5, ("d2", "a"): 1}
+    assert table.last_batch() == 1
