@@ -136,3 +136,30 @@ def test_both_sides_on_several_levels(spark, layer, key):
         assert len(index.levels) > 1
         got = sorted((r[0], r[1]) for r in index.pairs(feats).collect())
         assert got == want
+
+
+def test_hot_cell_is_split_across_partitions(spark):
+    # Made up for the test: one buffer and 4,000 points packed into one cell.
+    zone = shape("polygon", [pts((0, 0), (900, 0), (900, 900), (0, 900), (0, 0))])
+    left = spark.createDataFrame([(1, zone)], f"zid long, shape {SHAPE.simpleString()}")
+    right = spark.range(4000).select(
+        F.col("id").alias("fid"),
+        F.struct(
+            F.lit("point").alias("kind"),
+            F.lit(2913).alias("srid"),
+            (F.col("id") % 800 + 1).cast("double").alias("xmin"),
+            (F.col("id") % 7 + 1).cast("double").alias("ymin"),
+            (F.col("id") % 800 + 1).cast("double").alias("xmax"),
+            (F.col("id") % 7 + 1).cast("double").alias("ymax"),
+            F.array(F.array(F.struct((F.col("id") % 800 + 1).cast("double").alias("x"), (F.col("id") % 7 + 1).cast("double").alias("y")))).alias("parts"),
+        ).alias("shape"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index = SpatialIndex.build(left, GridSpec(broadcast_bytes=0, salt_buckets=8))
+        pairs = index.pairs(right)
+        assert pairs.count() == 4000
+        spread = pairs.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert spread > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
