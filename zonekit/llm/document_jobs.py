@@ -1,7 +1,8 @@
 """Jobs over a document table and its labels.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source) and
-``labels.parquet`` (doc_id, quality, toxic).  Labels and languages are learnt
+``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text).
+Labels and languages are learnt
 from some folds of the documents only, so that the rest can show how good the
 predictions are.
 """
@@ -14,13 +15,19 @@ from pyspark.sql import functions as F
 from ..sources.tables import table_path
 from ..sources.workspace import written
 from . import languages, quality, toxicity
+from .benchmark_leaks import benchmark_leaks
 from .labelled import held_out
+from .mixture import mix_sources
 from .near_duplicates import near_duplicates
 
 QUALITY_FOLDS, QUALITY_FOLD_OUT, GOOD = 4, 2, 0.7
 LANGUAGE_FOLDS, LANGUAGE_FOLD_OUT = 4, 2
 TOXIC_FOLDS, TOXIC_FOLD_OUT, TOXIC = 5, 0, 0.5
 
+BUDGET_SHARE = 0.5
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+MIXTURE_SEED = 1
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -88,3 +95,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(_documents(spark, data_dir))
+
+
+def find_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Benchmark passages in ``docs``."""
+    return benchmark_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document that has any."""
+    return find_leaks(spark, _documents(spark, data_dir), data_dir)
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """The training mixture of ``docs``: half of all tokens, shared out by domain,
+    language and source.  A source's domain is its name without the last digit; a
+    token is a word."""
+    named = docs.select(
+        "doc_id",
+        "lang",
+        "source",
+        F.regexp_replace("source", r"\d$", "").alias("domain"),
+        F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("words"),
+    )
+    domains = [r[0] for r in named.select("domain").distinct().collect()]
+    weights = {(d, lang): w for d in domains for lang, w in LANGUAGE_WEIGHTS.items()}
+    return mix_sources(named, ["domain", "lang", "source"], "words", BUDGET_SHARE, weights, seed=MIXTURE_SEED)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the training mixture reads each document that it takes."""
+    return mix_documents(_documents(spark, data_dir))
