@@ -34,13 +34,14 @@ _SPARE = 16
 
 
 class BloomFilter:
-    """A bitmap of ``size`` bits (a multiple of 64) with ``probes`` bits per key.
-    Keys are pairs of 64-bit hashes."""
+    """A bitmap of ``size`` bits with ``probes`` bits per key.  Keys are pairs of 64-bit
+    hashes.  Each level of a cascade has a size of its own, so keys that share all
+    their bits in one level part in another."""
 
-    def __init__(self, n: int, mistakes: float):
-        self.size = 64 * math.ceil(max(n, 1) * -math.log(mistakes) / math.log(2) ** 2 / 64)
+    def __init__(self, n: int, mistakes: float, level: int = 0):
+        self.size = max(64, math.ceil(n * -math.log(mistakes) / math.log(2) ** 2)) // 2 * 2 + 2 * level + 1
         self.probes = min(64, max(1, round(self.size / max(n, 1) * math.log(2))))
-        self.words = np.zeros(self.size // 64, np.uint64)
+        self.words = np.zeros(self.size // 64 + 1, np.uint64)
 
     def places(self, a: str, b: str) -> Column:
         """The same places as in ``holds``, as a column."""
@@ -81,7 +82,7 @@ def cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
     while n:
         # The first filter lets about as many strangers pass as there are keys.
         mistakes = 0.5 if levels else min(0.5, max(1e-9, n / max(others, 1) / 2))
-        levels.append(BloomFilter(n, mistakes).filled(inside))
+        levels.append(BloomFilter(n, mistakes, len(levels)).filled(inside))
         wrong = written(outside.mapInArrow(partial(_passing, level=levels[-1]), "a long, b long"), "keys")
         inside, outside = wrong, inside
         n, others = wrong.count(), n
