@@ -19,7 +19,10 @@ How the work stays small whatever the groups' sizes:
   bucket are compared with its other components.
 * An odd sketch holds, for every bit, whether an even or odd number of samples
   fell on it.  The bits in which two sketches differ tell how many samples
-  differ; pairs that are far too different go before any set is read.
+  differ; pairs that are far too different go before any set is read.  A second
+  sketch does the same for the whole set.  Its differing bits are never more than
+  the shingles that only one set has, so it parts short texts just below the
+  threshold and loses no link.
 * What is left is compared on full sets, exactly.
 """
 
@@ -42,6 +45,7 @@ PERCENT = 75
 BANDS = 40
 BAND_SAMPLES = 5
 SKETCH_LONGS = 8
+SET_SKETCH_LONGS = 16
 
 _SAMPLES = BANDS * BAND_SAMPLES
 _random = np.random.default_rng(20)
@@ -80,15 +84,21 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.min(parts, axis=0)
 
 
+def _parities(hashes: np.ndarray, longs: int) -> np.ndarray:
+    """For each bit, whether an odd number of hashes falls on it."""
+    odd = np.bincount((hashes % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = np.arange(_SAMPLES, dtype=np.uint64) << np.uint64(32)
     bands = np.arange(BANDS, dtype=np.uint64)
-    bits = np.uint64(64 * SKETCH_LONGS)
     for rows, data, offsets in blocks(batches, "text"):
         n = np.zeros(rows.num_rows, np.int64)
         sums = np.zeros((2, rows.num_rows), np.uint64)
         keys = np.zeros((rows.num_rows, BANDS), np.uint64)
         sketches = np.zeros((rows.num_rows, SKETCH_LONGS), np.uint64)
+        set_sketches = np.zeros((rows.num_rows, SET_SKETCH_LONGS), np.uint64)
         for i, shingles in enumerate(shingle_sets(Words(data, offsets, NOT_SPACE))):
             n[i] = len(shingles)
             if not len(shingles):
@@ -98,17 +108,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys[i] = bands
             for column in samples.reshape(BANDS, BAND_SAMPLES).T:
                 keys[i] = mix(keys[i] + column)
-            odd = np.bincount((samples % bits).astype(np.int64), minlength=int(bits)) & 1
-            sketches[i] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+            sketches[i] = _parities(samples, SKETCH_LONGS)
+            set_sketches[i] = _parities(shingles, SET_SKETCH_LONGS)
         lists = [
             pa.ListArray.from_arrays(
                 pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), pa.array(x.ravel().view(np.int64))
             )
-            for x in (keys, sketches)
+            for x in (keys, sketches, set_sketches)
         ]
-        yield batch_of(
-            rows, "id", n=n, set_a=sums[0].view(np.int64), set_b=sums[1].view(np.int64), bands=lists[0], sketch=lists[1]
-        )
+        sums = {"set_a": sums[0].view(np.int64), "set_b": sums[1].view(np.int64)}
+        yield batch_of(rows, "id", n=n, **sums, bands=lists[0], sketch=lists[1], set_sketch=lists[2])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,14 +144,17 @@ def _side_by_side(batch: pa.RecordBatch):
         yield k, (*sets, rows)
 
 
-def _bits_apart(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_LONGS)), F.lit(0))
+def _bits_apart(a: str, b: str, longs: int) -> Column:
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(longs)), F.lit(0))
 
 
 def _alike(a: str, b: str) -> Column:
     """Sizes and sketches allow the threshold."""
     sizes = (100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n"))
-    return sizes & (_bits_apart(f"{a}.sketch", f"{b}.sketch") <= SKETCH_LIMIT)
+    samples = _bits_apart(f"{a}.sketch", f"{b}.sketch", SKETCH_LONGS) <= SKETCH_LIMIT
+    # Sets at the threshold t differ in at most (1 - t) / (1 + t) of their sizes' sum.
+    apart = _bits_apart(f"{a}.set_sketch", f"{b}.set_sketch", SET_SKETCH_LONGS)
+    return sizes & samples & ((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n")))
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -161,11 +173,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id that links lead to, the document's own
     included; ``kept`` marks the document that has it.  A NULL text is an empty
     one.  Rows without an id are left out.  Rows that repeat an id come back as
-    often,.
+    often.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = written(
-        texts.mapInArrow(_signatures, "id long, n long, set_a long, set_b long, bands array<long>, sketch array<long>"),
+        texts.mapInArrow(
+            _signatures,
+            "id long, n long, set_a long, set_b long, bands array<long>, sketch array<long>, set_sketch array<long>",
+        ),
         "signatures",
     )
     same_set = ["n", "set_a", "set_b"]
@@ -173,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = ids.groupBy(same_set).agg(F.min("id").alias("rep"))
     members = written(ids.join(classes, same_set).select("id", "rep").distinct(), "classes")
     reps = members.where("id = rep").select("id")
-    marks = signed.select("id", "n", "sketch").join(reps, "id", "left_semi").dropDuplicates(["id"])
+    marks = signed.select("id", "n", "sketch", "set_sketch").join(reps, "id", "left_semi").dropDuplicates(["id"])
     rows = written(
         signed.join(reps, "id", "left_semi").select("id", F.explode("bands").alias("band")).distinct(), "bands"
     )
@@ -183,8 +198,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     stars = rows.where("src < id").select("src", F.col("id").alias("dst")).distinct()
     stars = (
-        stars.join(marks.select(F.col("id").alias("dst"), F.struct("n", "sketch").alias("b")), "dst")
-        .join(marks.select(F.col("id").alias("src"), F.struct("n", "sketch").alias("a")), "src")
+        stars.join(marks.select(F.col("id").alias("dst"), F.struct("n", "sketch", "set_sketch").alias("b")), "dst")
+        .join(marks.select(F.col("id").alias("src"), F.struct("n", "sketch", "set_sketch").alias("a")), "src")
         .where(_alike("a", "b"))
         .select("src", "dst")
     )
@@ -200,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .drop("parts")
     )
     mixed = written(
-        placed.join(largest, "band").join(marks, "id").select("band", "id", "part", "largest", "n", "sketch"), "mixed"
+        placed.join(largest, "band").join(marks, "id").select("band", "id", "part", "largest", "n", "sketch", "set_sketch"), "mixed"
     )
     outside = mixed.where("part <> largest").alias("a")
     across = (
