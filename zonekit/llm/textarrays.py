@@ -2,7 +2,8 @@
 
 A block holds the UTF-8 bytes of some consecutive texts and their offsets.  A
 block is cut when it passes ``BLOCK_BYTES``; one longer text is a block of its
-own, so texts are always whole.  A NULL text is an empty one.
+own, so texts are always whole.  A NULL text is an empty one.  The arrays made from
+a block take some fifty times its bytes, so blocks are small.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)

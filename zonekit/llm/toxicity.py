@@ -64,14 +64,15 @@ def _probability(x):
 def _fit_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """FTRL-proximal over one shard's texts, in the order of their ids' hashes."""
     rows = rows.sort_values(["turn", "id"])
-    texts = []
+    labels, texts = rows["label"].to_numpy(), []
     batch = pa.RecordBatch.from_pydict({"text": pa.array(rows["text"], pa.string())})
     for part, data, offsets in blocks([batch], "text"):
         text, place = _places(data, offsets)
         keys = np.unique(text * PLACES + place)
         cuts = np.searchsorted(keys, np.arange(part.num_rows + 1) * PLACES)
         # The last place of all is the intercept.
-        texts += [np.append(keys[a:b] % PLACES, PLACES) for a, b in zip(cuts[:-1], cuts[1:])]
+        places = (keys % PLACES).astype(np.int32)
+        texts += [np.append(places[a:b], np.int32(PLACES)) for a, b in zip(cuts[:-1], cuts[1:])]
     z, n = np.zeros(PLACES + 1), np.zeros(PLACES + 1)
     penalty = np.full(PLACES + 1, L1)
     penalty[PLACES] = 0
@@ -80,14 +81,13 @@ def _fit_shard(rows: pd.DataFrame) -> pd.DataFrame:
         return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - penalty[at], 0) / ((RATE_OFFSET + np.sqrt(n[at])) / RATE + L2)
 
     for _ in range(EPOCHS):
-        for at, label in zip(texts, rows["label"].to_numpy()):
+        for at, label in zip(texts, labels):
             w = weights(at)
             slope = _probability(w.sum()) - label
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / RATE * w
             n[at] += slope * slope
-    w = weights(np.arange(PLACES + 1))
-    used = np.flatnonzero(w)
-    return pd.DataFrame({"place": used, "weight": w[used]})
+    used = np.flatnonzero(np.abs(z) > penalty)
+    return pd.DataFrame({"place": used, "weight": weights(used)})
 
 
 def fit(texts: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> np.ndarray:
