@@ -1,11 +1,11 @@
 """Passages of benchmark items inside documents, found by SimHash and confirmed
 on their shingles.
 
-Texts are compared as lower-cased words, in runs of five.  A passage can
-only reach the similarity asked for if it shares a run with an item, so windows
-are cut only where a document has a run that occurs in the benchmark: as long as
-an item that has the run, and placed as the run lies in it.  Windows of equal
-words are handled once.
+Texts are compared as lower-cased words, in runs of five.  Windows are as long as
+an item and may begin at any word, or stick out of the document at either end.  A
+window can only reach the similarity asked for if enough of its runs occur in items
+of its length, in whatever order, so only windows with that many are cut.  Windows
+of equal words are handled once.
 
 A window's fingerprint has 64 bits, each the sign of a sum over its runs.  The
 fingerprints are cut into 8 blocks of 8 bits.  Two that differ in at most 23 bits
@@ -70,6 +70,39 @@ def _similarity(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _windows(found: DataFrame) -> DataFrame:
+    """``(doc, first_word, n_words, words)``: the windows that can be similar enough to
+    an item, from ``found(doc, words, at, sizes)``: where runs of items lie in a text,
+    and how long those items are."""
+    texts = found.groupBy("doc", F.xxhash64("words").alias("version")).agg(
+        F.first("words").alias("words"), F.collect_list(F.struct("at", "sizes")).alias("hits")
+    )
+    sizes = F.array_distinct(F.flatten(F.col("hits.sizes")))
+    own = F.filter("hits", lambda hit: F.array_contains(hit["sizes"], F.col("size")))
+    sized = texts.select("doc", "words", "hits", F.explode(sizes).alias("size")).select(
+        "doc", "words", "size", F.array_sort(F.transform(own, lambda hit: hit["at"])).alias("hits")
+    )
+    # A window begins after one hit and not after the next, and holds at least ``least``.
+    runs = F.col("size") - (SHINGLE_WORDS - 1)
+    least = F.ceil(runs * F.lit(LEAST_SIMILARITY)).cast("int")
+    last = F.get("hits", F.col("k") + least - 1)
+    before = F.coalesce(F.get("hits", F.col("k") - 1), -F.col("size"))
+    starts = F.sequence(F.greatest(before + 1, last - runs + 1), F.col("hit"))
+    begun = (
+        sized.where(F.size("hits") >= least)
+        .select("doc", "words", "size", "hits", F.posexplode("hits").alias("k", "hit"))
+        .where(last - F.col("hit") < runs)
+        .select("doc", "words", "size", "hits", F.explode(starts).alias("start"))
+    )
+    first = F.greatest("start", F.lit(0))
+    n_words = F.least(F.col("start") + F.col("size"), F.size("words")) - first
+    shared = F.size(F.filter("hits", lambda at: (at >= F.col("start")) & (at < F.col("start") + runs)))
+    enough = shared * (1 + LEAST_SIMILARITY) >= (n_words - (SHINGLE_WORDS - 1) + runs) * LEAST_SIMILARITY
+    return begun.where(enough).select(
+        "doc", first.alias("first_word"), n_words.alias("n_words"), F.slice("words", first + 1, n_words).alias("words")
+    )
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text"
 ) -> DataFrame:
@@ -82,10 +115,8 @@ def benchmark_leaks(
     """
     items = _hashed_words(benchmark.where(F.col(item_col).isNotNull()), text_col, F.col(item_col).alias("item"))
     items = written(items.where(F.size("words") >= SHINGLE_WORDS).distinct(), "benchmark")
-    seeds = items.select(F.size("words").alias("size"), F.posexplode(_runs("words")).alias("lies_at", "run"))
-    seeds = written(
-        seeds.groupBy("run").agg(F.collect_set(F.struct("lies_at", "size")).alias("places")), "benchmark-runs"
-    )
+    seeds = items.select(F.size("words").alias("size"), F.explode(_runs("words")).alias("run"))
+    seeds = written(seeds.groupBy("run").agg(F.collect_set("size").alias("sizes")), "benchmark-runs")
     texts = _hashed_words(docs.where(F.col(id_col).isNotNull()), text_col, F.col(id_col).alias("doc"))
     runs = texts.select("doc", "words", F.posexplode(_runs("words")).alias("at", "run"))
     # A benchmark too large for every executor is looked up in several passes.
@@ -94,13 +125,7 @@ def benchmark_leaks(
     for k in range(passes):
         part = runs.join(F.broadcast(seeds.where(F.pmod("run", F.lit(passes)) == k)), "run")
         found = part if found is None else found.unionByName(part)
-    start = F.greatest(F.col("at") - F.col("place.lies_at"), F.lit(0))
-    end = F.least(F.col("at") - F.col("place.lies_at") + F.col("place.size"), F.size("words"))
-    windows = (
-        found.select("doc", "words", "at", F.explode("places").alias("place"))
-        .select("doc", "words", start.alias("first_word"), (end - start).alias("n_words"))
-        .select("doc", "first_word", "n_words", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words"))
-    )
+    windows = _windows(found)
     windows = written(windows.distinct(), "windows")
 
     passages = _signed(windows.select("words").distinct())
