@@ -6,9 +6,9 @@ out between them, each hashed to one of 2**20 places and counted once per text.
 Every place has its own learning rate, and an L1 penalty keeps all but a few
 hundred weights at zero, so the model is small enough for every task.
 
-The model is fitted on a bounded sample of the labelled texts, in shards of up
-to ``SHARD_TEXTS`` texts; each shard is fitted in its own task, and a place's
-weight is the mean over the shards in which it is not zero.
+The model is fitted on a bounded sample of the labelled texts, as one sequence.
+A task holds up to ``SHARD_TEXTS`` of them and hands what it has learnt to the
+next, so every text adds to the same evidence against the L1 penalty.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.workspace import written
 from .labelled import sampled_ids
 from .selection import with_ids
 from .textarrays import LETTER_OR_DIGIT, Words, batch_of, blocks, joined, mix
@@ -61,33 +62,45 @@ def _probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def _fit_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """FTRL-proximal over one shard's texts, in the order of their ids' hashes."""
-    rows = rows.sort_values(["turn", "id"])
+def _weights(z: np.ndarray, n: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    return -np.sign(z) * np.maximum(np.abs(z) - penalty, 0) / ((RATE_OFFSET + np.sqrt(n)) / RATE + L2)
+
+
+def _penalties() -> np.ndarray:
+    """The L1 penalty of each place; the last place of all is the intercept."""
+    return np.append(np.full(PLACES, L1), 0)
+
+
+def _fit_shard(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """FTRL-proximal over one shard's texts, in the order of their ids' hashes.
+
+    ``state`` has the sums of slopes and of their squares as the shard before left
+    them, or no row; the new ones are returned for the next shard."""
     labels, texts = rows["label"].to_numpy(), []
     batch = pa.RecordBatch.from_pydict({"text": pa.array(rows["text"], pa.string())})
     for part, data, offsets in blocks([batch], "text"):
         text, place = _places(data, offsets)
         keys = np.unique(text * PLACES + place)
         cuts = np.searchsorted(keys, np.arange(part.num_rows + 1) * PLACES)
-        # The last place of all is the intercept.
         places = (keys % PLACES).astype(np.int32)
         texts += [np.append(places[a:b], np.int32(PLACES)) for a, b in zip(cuts[:-1], cuts[1:])]
-    z, n = np.zeros(PLACES + 1), np.zeros(PLACES + 1)
-    penalty = np.full(PLACES + 1, L1)
-    penalty[PLACES] = 0
-
-    def weights(at):
-        return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - penalty[at], 0) / ((RATE_OFFSET + np.sqrt(n[at])) / RATE + L2)
-
+    z, n = (np.frombuffer(state[k][0]).copy() if len(state) else np.zeros(PLACES + 1) for k in ("z", "n"))
+    penalty = _penalties()
     for _ in range(EPOCHS):
         for at, label in zip(texts, labels):
-            w = weights(at)
+            w = _weights(z[at], n[at], penalty[at])
             slope = _probability(w.sum()) - label
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / RATE * w
             n[at] += slope * slope
-    used = np.flatnonzero(np.abs(z) > penalty)
-    return pd.DataFrame({"place": used, "weight": weights(used)})
+    return pd.DataFrame({"z": [z.tobytes()], "n": [n.tobytes()]})
+
+
+def _used_weights(states: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for state in states:
+        for z, n in zip(state["z"], state["n"]):
+            weights = _weights(np.frombuffer(z), np.frombuffer(n), _penalties())
+            used = np.flatnonzero(weights)
+            yield pd.DataFrame({"place": used, "weight": weights[used]})
 
 
 def fit(texts: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> np.ndarray:
@@ -96,15 +109,16 @@ def fit(texts: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> np.n
     labels every score is 0.5."""
     sample = sampled_ids(labels.where("label in (0, 1)"), most)
     shards = max(1, -(-sample.count() // SHARD_TEXTS))
-    model = (
-        with_ids(texts, sample, "inner")
-        .select("id", "text", F.col("label").cast("double").alias("label"), F.xxhash64(F.lit(7), "id").alias("turn"))
-        .groupBy(F.pmod("turn", F.lit(shards)))
-        .applyInPandas(_fit_shard, "place long, weight double")
-        .groupBy("place")
-        .agg(F.avg("weight").alias("weight"))
-        .toPandas()
+    turn = F.xxhash64(F.lit(7), "id")
+    known = with_ids(texts, sample, "inner").select(
+        "id", "text", F.col("label").cast("double").alias("label"), turn.alias("turn"), F.pmod(turn, F.lit(shards)).alias("shard")
     )
+    state = texts.sparkSession.createDataFrame([], "z binary, n binary")
+    for k in range(shards):
+        before = state.withColumn("shard", F.lit(k).cast("long")).groupBy("shard")
+        fitted = known.where(F.col("shard") == k).groupBy("shard").cogroup(before)
+        state = written(fitted.applyInPandas(_fit_shard, "z binary, n binary"), "toxicity-state")
+    model = state.mapInPandas(_used_weights, "place long, weight double").toPandas()
     return np.array([model["place"], model["weight"]])
 
 
