@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+#: The likeness of two texts has a standard error of at most 0.5 / sqrt(SAMPLES), 0.06.
+SAMPLES = 64
 _DIGITS = 4
 _BITS = 21
 
