@@ -22,12 +22,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier rejects go."""
+    """Documents that the toxicity classifier rejects go; without labels all stay."""
     return _without(docs, jobs.score_toxicity(spark, docs, sf_dir).where("predicted = 1"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier rejects go."""
+    """Documents that the quality classifier rejects go; without labels all stay."""
     return _without(docs, jobs.score_quality(spark, docs, sf_dir).where("predicted = 0"))
 
 

@@ -54,14 +54,16 @@ def _judged(scores: DataFrame, folds: int, fold_out: int, threshold: float) -> D
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` per document of ``docs``; ``predicted``
-    is 1 for toxic ones.  The weights are learnt from the labelled ones of ``docs``."""
+    is 1 for toxic ones.  The weights are learnt from the labelled ones of ``docs``;
+    if there are none, ``score`` and ``predicted`` are NULL."""
     model = toxicity.fit(_texts(docs), _labels(spark, data_dir, "toxic", TOXIC_FOLDS, TOXIC_FOLD_OUT))
     return _judged(toxicity.score(_texts(docs), model), TOXIC_FOLDS, TOXIC_FOLD_OUT, TOXIC)
 
 
 def score_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` per document of ``docs``; ``predicted``
-    is 1 for good ones."""
+    is 1 for good ones.  If none of ``docs`` has a label to learn from, ``score`` and
+    ``predicted`` are NULL."""
     measured = written(quality.measure(_texts(docs)), "statistics")
     scores = quality.fit_and_score(measured, _labels(spark, data_dir, "quality", QUALITY_FOLDS, QUALITY_FOLD_OUT))
     return _judged(scores, QUALITY_FOLDS, QUALITY_FOLD_OUT, GOOD)

@@ -121,7 +121,7 @@ def fit_and_score(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """``(id, score)`` for each row of ``measured(id, stats)``.
 
     ``labels(id, label)`` names the rows to learn from; labels other than 0 and 1
-    are left out.  Without labels every score is 0.5.  ``measured`` is read
+    are left out.  Without labels every score is NULL.  ``measured`` is read
     several times, so it should be a written table.
     """
     known = measured.join(labels.where("label in (0, 1)").dropDuplicates(["id"]), "id")
@@ -134,7 +134,7 @@ def fit_and_score(measured: DataFrame, labels: DataFrame) -> DataFrame:
     ]
     found = known.agg(F.count("*").alias("n"), *moments).first()
     if not found["n"]:
-        return measured.select("id", F.lit(0.5).alias("score"))
+        return measured.select("id", F.lit(None).cast("double").alias("score"))
     centre = np.array([found[f"mean{k}"] for k in range(len(STATISTICS))])
     scale = np.maximum([found[f"spread{k}"] for k in range(len(STATISTICS))], 1e-3)
     sums = (

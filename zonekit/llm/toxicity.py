@@ -106,7 +106,7 @@ def _used_weights(states: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(texts: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> np.ndarray:
     """Weights of the places that have one, from ``texts(id, text)`` and
     ``labels(id, label)``.  Labels other than 0 and 1 are left out; without any
-    labels every score is 0.5."""
+    labels there are no weights, and every score is NULL."""
     sample = sampled_ids(labels.where("label in (0, 1)"), most)
     shards = max(1, -(-sample.count() // SHARD_TEXTS))
     turn = F.xxhash64(F.lit(7), "id")
@@ -135,5 +135,8 @@ def _scored(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa
 
 def score(texts: DataFrame, model: np.ndarray) -> DataFrame:
     """``(id, score)`` for each row of ``texts(id, text)``: the probability that
-    the text is toxic.  A NULL or empty text gets the model's base rate."""
+    the text is toxic.  A NULL or empty text gets the model's base rate.  A model
+    without weights has learnt nothing and gives no scores: they are NULL."""
+    if not model.size:
+        return texts.select("id", F.lit(None).cast("double").alias("score"))
     return texts.select("id", "text").mapInArrow(partial(_scored, model=model), "id long, score double")
