@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import written
-from .selection import BROADCAST_IDS
+from .selection import BROADCAST_IDS, with_ids
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
@@ -45,6 +45,14 @@ def _runs(words: str) -> Column:
     )
 
 
+def _numbered(runs: str) -> Column:
+    """The runs as a set in which a run that occurs again is another one, so that the
+    sizes of intersections count each run as often as both texts have it."""
+    again = lambda run, at: F.size(F.filter(F.slice(runs, 1, at), lambda x: x == run))
+    numbered = F.transform(runs, lambda run, at: F.when(again(run, at) == 0, run).otherwise(F.xxhash64(run, again(run, at))))
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), F.col(runs)).otherwise(numbered)
+
+
 def _hashed_words(table: DataFrame, text: str, *keep: str) -> DataFrame:
     """Words as hashes: equal words compare faster, and nothing else is needed."""
     return table.select(*keep, F.transform(_words(text), lambda w: F.xxhash64(w)).alias("words"))
@@ -56,51 +64,41 @@ def _signed(passages: DataFrame) -> DataFrame:
     bits = [F.sum(F.shiftright("run", k).bitwiseAND(F.lit(1)) * 2 - 1).alias(f"b{k}") for k in range(64)]
     mark = sum((F.shiftleft((F.col(f"b{k}") > 0).cast("long"), k) for k in range(1, 64)), (F.col("b0") > 0).cast("long"))
     signs = runs.select("words", F.explode("runs").alias("run")).groupBy("words").agg(*bits)
-    return runs.join(signs.select("words", mark.alias("mark")), "words")
+    return runs.select("words", _numbered("runs").alias("runs")).join(signs.select("words", mark.alias("mark")), "words")
 
 
 def _block(k: int) -> Column:
     return F.shiftrightunsigned("mark", k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
 
 
-def _similarity(a: str, b: str) -> Column:
-    """Shared runs over all runs, each as often as it occurs."""
-    times = lambda runs, run: F.size(F.filter(F.col(runs), lambda x: x == run))
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, run: n + F.least(times(a, run), times(b, run)))
-    return shared / (F.size(a) + F.size(b) - shared)
+def _near(a: str, b: str) -> Column:
+    """Marks within the radius."""
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= RADIUS
 
 
-def _windows(found: DataFrame) -> DataFrame:
-    """``(doc, first_word, n_words, words)``: the windows that can be similar enough to
-    an item, from ``found(doc, words, at, sizes)``: where runs of items lie in a text,
-    and how long those items are."""
-    texts = found.groupBy("doc", F.xxhash64("words").alias("version")).agg(
-        F.first("words").alias("words"), F.collect_list(F.struct("at", "sizes")).alias("hits")
-    )
-    sizes = F.array_distinct(F.flatten(F.col("hits.sizes")))
-    own = F.filter("hits", lambda hit: F.array_contains(hit["sizes"], F.col("size")))
-    sized = texts.select("doc", "words", "hits", F.explode(sizes).alias("size")).select(
-        "doc", "words", "size", F.array_sort(F.transform(own, lambda hit: hit["at"])).alias("hits")
-    )
-    # A window begins after one hit and not after the next, and holds at least ``least``.
+def _first_shared(a: str, b: str) -> Column:
+    """The first block in which two marks are near enough to be looked up together."""
+    apart = F.col(a).bitwiseXOR(F.col(b))
+    block = lambda k: F.shiftrightunsigned(apart, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    return F.coalesce(*[F.when(F.bit_count(block(k)) <= RADIUS // BLOCKS, F.lit(k)) for k in range(BLOCKS)])
+
+
+def _windows(hits: DataFrame) -> DataFrame:
+    """``(doc, version, first_word, n_words)``: the windows that can be similar enough to an
+    item, from ``hits(doc, version, length, at, sizes)``: where runs of items lie in a text
+    of ``length`` words, and how long those items are."""
     runs = F.col("size") - (SHINGLE_WORDS - 1)
-    least = F.ceil(runs * F.lit(LEAST_SIMILARITY)).cast("int")
-    last = F.get("hits", F.col("k") + least - 1)
-    before = F.coalesce(F.get("hits", F.col("k") - 1), -F.col("size"))
-    starts = F.sequence(F.greatest(before + 1, last - runs + 1), F.col("hit"))
-    begun = (
-        sized.where(F.size("hits") >= least)
-        .select("doc", "words", "size", "hits", F.posexplode("hits").alias("k", "hit"))
-        .where(last - F.col("hit") < runs)
-        .select("doc", "words", "size", "hits", F.explode(starts).alias("start"))
+    starts = F.explode(F.sequence(F.col("at") - runs + 1, "at")).alias("start")
+    held = (
+        hits.select("doc", "version", "length", "at", F.explode("sizes").alias("size"))
+        .select("doc", "version", "length", "size", starts)
+        .groupBy("doc", "version", "length", "size", "start")
+        .agg(F.count("*").alias("shared"))
     )
     first = F.greatest("start", F.lit(0))
-    n_words = F.least(F.col("start") + F.col("size"), F.size("words")) - first
-    shared = F.size(F.filter("hits", lambda at: (at >= F.col("start")) & (at < F.col("start") + runs)))
-    enough = shared * (1 + LEAST_SIMILARITY) >= (n_words - (SHINGLE_WORDS - 1) + runs) * LEAST_SIMILARITY
-    return begun.where(enough).select(
-        "doc", first.alias("first_word"), n_words.alias("n_words"), F.slice("words", first + 1, n_words).alias("words")
-    )
+    n_words = F.least(F.col("start") + F.col("size"), "length") - first
+    enough = F.col("shared") * (1 + LEAST_SIMILARITY) >= (n_words - (SHINGLE_WORDS - 1) + runs) * LEAST_SIMILARITY
+    return held.where(enough).select("doc", "version", first.alias("first_word"), n_words.alias("n_words")).distinct()
 
 
 def benchmark_leaks(
@@ -117,33 +115,44 @@ def benchmark_leaks(
     items = written(items.where(F.size("words") >= SHINGLE_WORDS).distinct(), "benchmark")
     seeds = items.select(F.size("words").alias("size"), F.explode(_runs("words")).alias("run"))
     seeds = written(seeds.groupBy("run").agg(F.collect_set("size").alias("sizes")), "benchmark-runs")
-    texts = _hashed_words(docs.where(F.col(id_col).isNotNull()), text_col, F.col(id_col).alias("doc"))
-    runs = texts.select("doc", "words", F.posexplode(_runs("words")).alias("at", "run"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    version = F.xxhash64("words").alias("version")
+    runs = _hashed_words(texts, "text", "doc").select(
+        "doc", version, F.size("words").alias("length"), F.posexplode(_runs("words")).alias("at", "run")
+    )
     # A benchmark too large for every executor is looked up in several passes.
     passes = 1 + seeds.count() // BROADCAST_IDS
-    found = None
+    hits = None
     for k in range(passes):
-        part = runs.join(F.broadcast(seeds.where(F.pmod("run", F.lit(passes)) == k)), "run")
-        found = part if found is None else found.unionByName(part)
-    windows = _windows(found)
+        part = runs.join(F.broadcast(seeds.where(F.pmod("run", F.lit(passes)) == k)), "run").drop("run")
+        hits = part if hits is None else hits.unionByName(part)
+    places = written(_windows(written(hits.distinct(), "benchmark-hits")), "window-places")
+    texts = _hashed_words(with_ids(texts, places.select("doc").distinct(), key="doc"), "text", "doc")
+    windows = places.join(texts.withColumn("version", version), ["doc", "version"]).select(
+        "doc", "first_word", "n_words", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words")
+    )
     windows = written(windows.distinct(), "windows")
 
-    passages = _signed(windows.select("words").distinct())
-    looked_up = passages.select(
-        "words", "runs", "mark", F.posexplode(F.array(*map(_block, range(BLOCKS)))).alias("block", "value")
-    )
-    signed_items = _signed(items.select("words").distinct()).select(
-        F.col("words").alias("item_words"), F.col("runs").alias("item_runs"), "mark"
+    passages = written(_signed(windows.select("words").distinct()), "passages")
+    signed_items = written(_signed(items.select("words").distinct()), "signed-items").select(
+        F.col("words").alias("item_words"), F.col("runs").alias("item_runs"), F.col("mark").alias("item_mark")
     )
+    # Marks meet as distinct values; each pair of them counts in the first block that they share.
+    marks = passages.select("mark").distinct()
+    looked_up = marks.select("mark", F.posexplode(F.array(*map(_block, range(BLOCKS)))).alias("block", "value"))
     near = [F.struct(F.lit(k).alias("block"), _block(k).bitwiseXOR(F.lit(m)).alias("value")) for k in range(BLOCKS) for m in _NEAR]
-    stored = signed_items.select("item_words", "item_runs", F.col("mark").alias("item_mark"), F.inline(F.array(*near)))
+    stored = signed_items.select(F.col("item_mark").alias("mark")).distinct()
+    stored = stored.select(F.col("mark").alias("item_mark"), F.inline(F.array(*near)))
+    pairs = looked_up.join(stored, ["block", "value"]).where(
+        _near("mark", "item_mark") & (_first_shared("mark", "item_mark") == F.col("block"))
+    )
+    shared = F.size(F.array_intersect("runs", "item_runs"))
+    sizes = F.size("runs") + F.size("item_runs")
     matches = (
-        looked_up.join(stored, ["block", "value"])
-        .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
-        .select("words", "runs", "item_words", "item_runs")
-        .distinct()
-        .withColumn("similarity", _similarity("runs", "item_runs"))
-        .where(F.col("similarity") >= LEAST_SIMILARITY)
+        passages.join(pairs.select("mark", "item_mark"), "mark")
+        .join(signed_items, "item_mark")
+        .where(shared * (1 + LEAST_SIMILARITY) >= sizes * LEAST_SIMILARITY)
+        .select("words", "item_words", (shared / (sizes - shared)).alias("similarity"))
         .join(items.select(F.col("words").alias("item_words"), "item"), "item_words")
         .select("words", "item", "similarity")
     )
