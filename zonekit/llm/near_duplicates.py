@@ -120,28 +120,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(rows, "id", n=n, **sums, bands=lists[0], sketch=lists[1], set_sketch=lists[2])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full sets reach the threshold."""
-    for batch in batches:
-        for _, columns in _side_by_side(batch):
-            (left, right, rows) = columns
-            keep = np.zeros(rows.num_rows, bool)
-            for i, (a, b) in enumerate(zip(left, right)):
-                shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
-                keep[i] = 100 * shared >= PERCENT * (len(a) + len(b) - shared)
-            yield rows.select(["src", "dst"]).filter(pa.array(keep))
-
-
-def _side_by_side(batch: pa.RecordBatch):
-    """Blocks of pairs with the sets of both texts."""
-    step = 256
-    for k in range(0, batch.num_rows, step):
-        rows = batch.slice(k, step)
-        sets = []
-        for name in ("src_text", "dst_text"):
-            own = [x for _, data, offsets in blocks([rows], name) for x in shingle_sets(Words(data, offsets, NOT_SPACE))]
-            sets.append(own)
-        yield k, (*sets, rows)
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's whole set, as it is compared."""
+    for rows, data, offsets in blocks(batches, "text"):
+        sets = list(shingle_sets(Words(data, offsets, NOT_SPACE)))
+        ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+        yield batch_of(rows, "id", shingles=pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
 
 
 def _bits_apart(a: str, b: str, longs: int) -> Column:
@@ -160,11 +145,16 @@ def _alike(a: str, b: str) -> Column:
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirm candidate ``pairs(src, dst)`` on the full sets of their texts."""
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    texts = written(with_ids(texts, wanted).dropDuplicates(["id"]), "candidates")
-    both = pairs.join(texts.select(F.col("id").alias("dst"), F.col("text").alias("dst_text")), "dst").join(
-        texts.select(F.col("id").alias("src"), F.col("text").alias("src_text")), "src"
+    sets = written(
+        with_ids(texts, wanted).mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "candidates"
+    )
+    both = pairs.join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst").join(
+        sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src"
     )
-    return written(both.mapInArrow(_confirmed, "src long, dst long"), "links")
+    shared = F.size(F.array_intersect("a", "b")).cast("long")
+    # Shared runs are at least the wanted part of all that either has.
+    linked = shared * (100 + PERCENT) >= PERCENT * (F.size("a") + F.size("b"))
+    return written(both.where(linked).select("src", "dst"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,7 +175,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     same_set = ["n", "set_a", "set_b"]
     ids = signed.where("n > 0").select("id", *same_set)
-    classes = ids.groupBy(same_set).agg(F.min("id").alias("rep"))
+    # An aggregate that is written first joins as a plain table, of which Spark can
+    # split a part that many rows share.
+    classes = written(ids.groupBy(same_set).agg(F.min("id").alias("rep")), "sets")
     members = written(ids.join(classes, same_set).select("id", "rep").distinct(), "classes")
     reps = members.where("id = rep").select("id")
     marks = signed.select("id", "n", "sketch", "set_sketch").join(reps, "id", "left_semi").dropDuplicates(["id"])
@@ -193,6 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         signed.join(reps, "id", "left_semi").select("id", F.explode("bands").alias("band")).distinct(), "bands"
     )
     shared = rows.groupBy("band").agg(F.min("id").alias("src"), F.count("*").alias("held")).where("held > 1")
+    shared = written(shared, "shared-bands")
     rows = written(
         rows.join(shared.drop("held"), "band").select("band", "id", "src"), "buckets"
     )
@@ -214,6 +207,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("parts > 1")
         .drop("parts")
     )
+    largest = written(largest, "largest-parts")
     mixed = written(
         placed.join(largest, "band").join(marks, "id").select("band", "id", "part", "largest", "n", "sketch", "set_sketch"), "mixed"
     )
