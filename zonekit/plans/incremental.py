@@ -1,187 +1,143 @@
 """Incremental refresh: recompute only the buffers that source changes reach.
 
-Every committed run stores, per source table, the fingerprints of its rows
-(two independent hashes over all columns, with multiplicities, so an added
-copy of a row is a change) together with what is needed to locate a changed
-row: its shape for spatial tables, its key for the project lists and the
-registry.  A new run compares fingerprints, and
-
-* joins only the changed shapes (old and new versions, as stored and
-  relabelled) against the buffers, with the same spatial index as the refresh,
-* adds buffers whose own row changed, buffers whose project id a list row
-  changed, and buffers meeting boundaries whose registry row changed,
-* closes that set over shared project ids (pooled values depend on all
-  buffers of an id),
-
-then refreshes just those buffers and merges them into the previous table.
-The result equals a full refresh.  A change of ``as_of``, or of whether any
-pump station or force main exists at all (which decides whether the flags
-are written), reaches every buffer and falls back to a full refresh.
+Changes arrive as a log beside the source tables.  Each committed version of the
+refreshed table records how much of the log it has seen and the rules it was computed
+by, in the same commit marker, so a run stopped at any moment leaves the version before
+it and its record.  The next run takes the changes that came since, and
+
+* joins only the changed shapes (as they were and as they are, as stored and relabelled)
+  against the buffers, with the same spatial index as the refresh,
+* adds buffers whose own row changed, buffers whose project id a list row changed, and
+  buffers meeting boundaries whose registry row changed,
+* closes that set over shared project ids (pooled values depend on all buffers of an id),
+
+then refreshes just those buffers and merges them into the previous table.  The result
+equals a full refresh.  Other rules, or a change in whether any pump station or force
+main exists at all (which decides whether the flags are written), reach every buffer,
+so such a run is a full refresh.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..config import RefreshConfig
+from ..config import GridSpec, RefreshConfig
 from ..functions.geometry import with_srid
 from ..operators.spatial_join import SpatialIndex
-from ..sources.publish import commit_markers, publish, read_current
+from ..operators.table_diff import table_diff
+from ..sources.changes import ChangedSources, read_changes
+from ..sources.publish import last_commit, publish, read_current
 from ..sources.schemas import SCHEMAS, SPATIAL_TABLES
-from ..sources.tables import Sources
+from ..sources.workspace import new_folder, written
 from . import staging
 from .refresh import ZoneRefresh
 
-_LISTS = {"county_projects": "project_id", "storm_projects": "project_id"}
+_LISTS = ("county_projects", "storm_projects")
 _LAYERS = [t for t in SPATIAL_TABLES if t != "project_buffers"]
-
-_RUN = T.StructType(
-    [
-        T.StructField("as_of", T.StringType()),
-        T.StructField("any_pump", T.BooleanType()),
-        T.StructField("any_force_main", T.BooleanType()),
-        T.StructField("fingerprints", T.StringType()),
-    ]
-)
-
-
-def _locator(table: str) -> list[str]:
-    if table == "project_buffers":
-        return ["objectid", "project_id", "shape"]
-    if table in _LISTS:
-        return [_LISTS[table]]
-    if table == "project_registry":
-        return ["project_ref"]
-    return ["shape"]
-
-
-def fingerprints(df: DataFrame, table: str) -> DataFrame:
-    """Distinct rows of ``df`` as two hashes, their locator columns and count."""
-    cols = [F.col(c) for c in df.columns]
-    return df.groupBy(
-        F.xxhash64(*cols).alias("fp1"), F.hash(*cols).alias("fp2"), *_locator(table)
-    ).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _changed(prev: DataFrame, cur: DataFrame, table: str) -> DataFrame:
-    """Locator columns of every row version whose multiplicity differs."""
-    keys = ["fp1", "fp2"]
-    loc = _locator(table)
-    p = prev.select(*keys, *[F.col(c).alias(f"p_{c}") for c in loc], F.col("n").alias("pn"))
-    c = cur.select(*keys, *[F.col(c).alias(f"c_{c}") for c in loc], F.col("n").alias("cn"))
-    j = p.join(c, keys, "full").where(~F.col("pn").eqNullSafe(F.col("cn")))
-    old = j.where(F.col("pn").isNotNull()).select(*[F.col(f"p_{c}").alias(c) for c in loc])
-    new = j.where(F.col("cn").isNotNull()).select(*[F.col(f"c_{c}").alias(c) for c in loc])
-    return old.unionByName(new)
-
-
-def _flags(src: Sources) -> tuple[bool, bool]:
-    pumps = staging.pump_stations(src["sani_structures"]).limit(1).count() > 0
-    mains = staging.force_mains(src["sani_lines"]).limit(1).count() > 0
-    return pumps, mains
-
-
-def _write_fingerprints(src: Sources, run_dir: str) -> None:
-    for table in SCHEMAS:
-        fingerprints(src[table], table).write.parquet(f"{run_dir}/{table}")
-
-
-def _save_run(spark: SparkSession, state_root: str, cfg: RefreshConfig, run_dir: str, flags) -> None:
-    meta = spark.createDataFrame([(cfg.as_of.isoformat(), flags[0], flags[1], run_dir)], _RUN)
-    publish(meta, f"{state_root}/runs")
-
-
-def _last_run(spark: SparkSession, state_root: str):
-    markers = commit_markers(spark, f"{state_root}/runs")
-    if markers is None or markers.limit(1).count() == 0:
-        return None
-    return read_current(spark, f"{state_root}/runs").first()
-
-
-def affected_buffers(
-    spark: SparkSession, src: Sources, prev_dir: str, cur_dir: str, work_dir: str, cfg: RefreshConfig
-) -> DataFrame:
-    """objectids of current buffers whose refreshed values may differ, from the
-    fingerprints of the last run (``prev_dir``) and of this one (``cur_dir``)."""
-    zones = src["project_buffers"]
-
-    def changed(t: str) -> DataFrame:
-        return _changed(spark.read.parquet(f"{prev_dir}/{t}"), spark.read.parquet(f"{cur_dir}/{t}"), t)
-
-    zone_diff = changed("project_buffers")
-    ids = zone_diff.select("project_id")
-    for t, key in _LISTS.items():
-        ids = ids.unionByName(changed(t).select(F.col(key).alias("project_id")))
-
-    shapes = None
-    for t in _LAYERS:
-        s = changed(t).select("shape")
-        shapes = s if shapes is None else shapes.unionByName(s)
-    refs = changed("project_registry").select("project_ref").distinct()
-    shapes = shapes.unionByName(src["project_boundaries"].join(refs, "project_ref", "left_semi").select("shape"))
-    # The changed shapes are few; write them once, then match them both as
-    # stored and relabelled, since staged layers are relabelled before use.
-    shapes.write.parquet(f"{work_dir}/changed_shapes")
-    stored = spark.read.parquet(f"{work_dir}/changed_shapes")
-    both = stored.unionByName(stored.select(with_srid(F.col("shape"), cfg.target_srid).alias("shape")))
-    index = SpatialIndex.build(zones.select("objectid", "shape"), cfg.grid)
-    spatial = index.pairs(both).select("objectid")
-
-    hit = zone_diff.select("objectid").unionByName(spatial).distinct()
+_KEY_OF = {table: schema.fieldNames()[0] for table, schema in SCHEMAS.items()}
+
+
+def _rules(config: RefreshConfig, sources: ChangedSources) -> dict:
+    """All that a refresh depends on beside single rows; the grid only sets its speed."""
+    return {
+        "config": repr(replace(config, grid=GridSpec())),
+        "pumps": not staging.pump_stations(sources["sani_structures"]).isEmpty(),
+        "mains": not staging.force_mains(sources["sani_lines"]).isEmpty(),
+    }
+
+
+def affected_buffers(before: ChangedSources, now: ChangedSources, since: int, config: RefreshConfig) -> DataFrame:
+    """``objectid`` of the buffers whose refreshed values may differ between two states of the
+    source tables, ``now`` having seen changes after ``since``."""
+    recent = written(now.log.where(F.col("change_id") > since).select("source", *sorted(set(_KEY_OF.values()))), "recent-changes")
+
+    def changed(table: str, *columns: str) -> DataFrame:
+        """Changed rows as they were and as they are."""
+        key = _KEY_OF[table]
+        ids = recent.where(F.col("source") == table).select(key).distinct()
+        old, new = (s[table].join(ids, key, "left_semi").select(*columns) for s in (before, now))
+        return old.unionByName(new)
+
+    zones = now["project_buffers"].select("objectid", "project_id", "shape")
+    own = written(changed("project_buffers", "objectid", "project_id"), "changed-buffers")
+    ids = own.select("project_id")
+    for table in _LISTS:
+        ids = ids.unionByName(changed(table, "project_id"))
+    refs = recent.where("source = 'project_registry'").select("project_ref").distinct()
+    shapes = now["project_boundaries"].join(refs, "project_ref", "left_semi").select("shape")
+    for table in _LAYERS:
+        shapes = shapes.unionByName(changed(table, "shape"))
+    # Few shapes changed; they are matched as stored and relabelled, since staged layers
+    # are relabelled before use.
+    shapes = written(shapes, "changed-shapes")
+    shapes = shapes.unionByName(shapes.select(with_srid(F.col("shape"), config.target_srid).alias("shape")))
+    index = SpatialIndex.build(zones.select("objectid", "shape"), config.grid)
+    hit = own.select("objectid").unionByName(index.pairs(shapes).select("objectid")).distinct()
+    hit = written(hit, "hit-buffers")
+    index.release()
     hit_ids = zones.join(hit, "objectid", "left_semi").select("project_id").unionByName(ids)
-    hit_ids = hit_ids.where(F.col("project_id").isNotNull()).distinct()
-    by_id = zones.join(hit_ids, "project_id", "left_semi").select("objectid")
-    return hit.unionByName(by_id).distinct()
+    by_id = zones.join(hit_ids.where("project_id is not null").distinct(), "project_id", "left_semi")
+    return written(hit.unionByName(by_id.select("objectid")).distinct(), "affected-buffers")
 
 
 def run_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    state_root: str,
-    config: RefreshConfig = RefreshConfig(),
-    tables: dict[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Refresh the buffers under ``state_root`` and return the new table.
-
-    The first run (or one whose ``as_of`` or global flags differ from the last
-    committed run) is a full refresh; later runs recompute only affected
-    buffers.  The new table and the new fingerprints are committed together
-    after the table's read-back check.
+    spark: SparkSession, data_dir: str, log: DataFrame, root: str, config: RefreshConfig = RefreshConfig()
+) -> str:
+    """Bring the refreshed buffer table under ``root`` up to date with the source tables
+    under ``data_dir`` and the ``log`` of their changes; returns the committed version.
+
+    The source tables stay as they were at the first run, and the log only grows.  The
+    first run, and one by other rules than the last, is a full refresh.
     """
-    src = Sources(spark, data_dir, tables)
-    flags = _flags(src)
-    last = _last_run(spark, state_root)
-    table_root = f"{state_root}/refreshed"
-    run_dir = f"{state_root}/fingerprints/{uuid.uuid4().hex}"
-    _write_fingerprints(src, run_dir)
-    expected = src["project_buffers"].count()
-    if (
-        last is None
-        or last["as_of"] != config.as_of.isoformat()
-        or (last["any_pump"], last["any_force_main"]) != flags
-    ):
-        new = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables).refreshed()
+    now = ChangedSources(spark, data_dir, log)
+    seen = log.agg(F.max("change_id")).first()[0] or 0
+    rules = _rules(config, now)
+    last = last_commit(spark, root)
+    done = json.loads(last["note"]) if last and last["note"] else {}
+    tables = now.tables()
+    zones = tables["project_buffers"]
+    expected = zones.count()
+    if done.get("rules") != rules:
+        job = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables)
+        new = job.refreshed()
     else:
-        affected_dir = f"{run_dir}/_affected"
-        affected_buffers(spark, src, last["fingerprints"], run_dir, affected_dir, config).write.parquet(
-            f"{affected_dir}/ids"
-        )
-        affected = spark.read.parquet(f"{affected_dir}/ids")
-        subset = src["project_buffers"].join(affected, "objectid", "left_semi")
-        overrides = dict(tables or {})
-        overrides["project_buffers"] = subset
-        fresh = ZoneRefresh(spark, data_dir, config, one_join=True, tables=overrides).refreshed()
-        current_ids = src["project_buffers"].select("objectid")
-        kept = (
-            read_current(spark, table_root)
-            .join(affected, "objectid", "left_anti")
-            .join(current_ids, "objectid", "left_semi")
-        )
-        new = kept.unionByName(fresh)
-    publish(new, table_root, expected_rows=expected, unique_key="objectid")
-    _save_run(spark, state_root, config, run_dir, flags)
-    return read_current(spark, table_root)
+        before = ChangedSources(spark, data_dir, log.where(F.col("change_id") <= done["seen"]))
+        affected = affected_buffers(before, now, done["seen"], config)
+        tables["project_buffers"] = written(zones.join(affected, "objectid", "left_semi"), "buffers-to-refresh")
+        job = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables)
+        kept = spark.read.parquet(last["version"]).join(affected, "objectid", "left_anti")
+        new = kept.join(zones.select("objectid"), "objectid", "left_semi").unionByName(job.refreshed())
+    note = json.dumps({"rules": rules, "seen": seen})
+    version = publish(new, root, expected_rows=expected, unique_key="objectid", note=note)
+    job.release()
+    return version
+
+
+def _two_runs(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The refreshed table before and after the changes in the log."""
+    log = read_changes(spark, data_dir)
+    first = run_incremental(spark, data_dir, log.limit(0), root)
+    run_incremental(spark, data_dir, log, root)
+    return spark.read.parquet(first), read_current(spark, root)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed buffer table after the log's changes: the tables as given are refreshed
+    in full, then only the buffers that the changes reach."""
+    return _two_runs(spark, data_dir, new_folder(spark, "incremental"))[1]
+
+
+def buffer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the map database needs to follow the refresh after the log's changes:
+    ``(objectid, change, changed_columns)`` per buffer that was added, altered or removed.
+
+    The feed itself, with the new row of each buffer, is published beside the table.
+    """
+    root = new_folder(spark, "change-feed")
+    old, new = _two_runs(spark, data_dir, f"{root}/buffers")
+    publish(table_diff(old, new, "objectid"), f"{root}/feed", unique_key="objectid")
+    return read_current(spark, f"{root}/feed").select("objectid", "change", "changed_columns")

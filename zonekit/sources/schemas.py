@@ -144,3 +144,14 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SPATIAL_TABLES = tuple(name for name, s in SCHEMAS.items() if "shape" in s.fieldNames())
 ASSET_LAYERS = ("sani_lines", "storm_lines", "sani_structures", "storm_structures")
+
+#: The log of changes to the tables above: ``source`` names the table, whose columns hold
+#: the changed row; a column that several tables have stands there once.
+CHANGE_LOG = T.StructType(
+    [
+        T.StructField("change_id", _L),
+        T.StructField("source", _S),
+        T.StructField("deleted", T.BooleanType()),
+        *{f.name: f for s in SCHEMAS.values() for f in s.fields}.values(),
+    ]
+)
