@@ -68,7 +68,7 @@ def test_hand_cases(spark, name, a, b, expected):
     assert bg.intersects(a, b) == expected
     left = spark.createDataFrame([(1, a)], f"zid long, shape {SHAPE.simpleString()}")
     right = spark.createDataFrame([(7, b), (8, None)], f"fid long, shape {SHAPE.simpleString()}")
-    for grid in (GridSpec(cell_size=0.5, max_cells=4, broadcast_bytes=0, salt_buckets=3),):
+    for grid in (GridSpec(cell_size=0.5, max_cells=4, broadcast_bytes=0, cell_rows=3),):
         got = SpatialIndex.build(left, grid).pairs(right).collect()
         assert [(r.zid, r.fid) for r in got] == ([(1, 7)] if expected else [])
 
@@ -85,7 +85,7 @@ def test_join_matches_brute_force_any_grid(spark, layer, key):
     zones = read_table(spark, d, "project_buffers").select("objectid", "shape")
     feats = read_table(spark, d, layer).select(key, "shape")
     want = _brute_pairs(zones.collect(), feats.collect(), "objectid", key)
-    grids = [GridSpec(), GridSpec(cell_size=200.0, max_cells=4, coarsen=4, broadcast_bytes=0, salt_buckets=5)]
+    grids = [GridSpec(), GridSpec(cell_size=200.0, max_cells=4, coarsen=4, broadcast_bytes=0, cell_rows=5)]
     for grid in grids:
         got = sorted((r[0], r[1]) for r in SpatialIndex.build(zones, grid).pairs(feats).collect())
         assert got == want
@@ -130,7 +130,7 @@ def test_both_sides_on_several_levels(spark, layer, key):
     # Cells far smaller than the shapes push both sides onto coarser levels.
     for grid in (
         GridSpec(cell_size=60.0, max_cells=4, coarsen=3, levels=4),
-        GridSpec(cell_size=60.0, max_cells=4, coarsen=3, levels=4, broadcast_bytes=0, salt_buckets=3),
+        GridSpec(cell_size=60.0, max_cells=4, coarsen=3, levels=4, broadcast_bytes=0, cell_rows=3),
     ):
         index = SpatialIndex.build(zones, grid)
         assert len(index.levels) > 1
@@ -156,10 +156,33 @@ def test_hot_cell_is_split_across_partitions(spark):
     )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        index = SpatialIndex.build(left, GridSpec(broadcast_bytes=0, salt_buckets=8))
+        index = SpatialIndex.build(left, GridSpec(broadcast_bytes=0, cell_rows=500))
         pairs = index.pairs(right)
         assert pairs.count() == 4000
         spread = pairs.select(F.spark_partition_id().alias("p")).distinct().count()
         assert spread > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_unusable_and_huge_shapes_leave_other_pairs_alone(spark):
+    # Made up for the test: a grid of buffers, a line that ends at 1e9 feet and lines with
+    # corrupted coordinates.
+    square = lambda x, y: shape("polygon", [pts((x, y), (x + 60, y), (x + 60, y + 60), (x, y + 60), (x, y))])
+    zones = [(10 * i + j, square(100.0 * i, 100.0 * j)) for i in range(10) for j in range(10)]
+    short = (1, shape("line", [pts((10, 10), (250, 10))]))
+    odd = [
+        (2, shape("line", [pts((30, 30), (1e9, 1e9))])),
+        (3, shape("line", [pts((0, 0), (float("nan"), 50))])),
+        (4, shape("line", [pts((0, 0), (float("inf"), 50))])),
+        (5, shape("line", [pts((0, 0), (1e300, 50))])),
+        (6, dict(short[1], parts=[[{"x": None, "y": 1.0}]])),
+    ]
+    left = spark.createDataFrame(zones, f"zid long, shape {SHAPE.simpleString()}")
+    right = spark.createDataFrame([short, *odd], f"fid long, shape {SHAPE.simpleString()}")
+    want = [(z, 1) for z in (0, 10, 20)] + [(11 * i, 2) for i in range(10)]
+    for grid in (GridSpec(), GridSpec(broadcast_bytes=0, cell_rows=2)):
+        index = SpatialIndex.build(left, grid)
+        assert sorted(tuple(r) for r in index.pairs(right).collect()) == sorted(want)
+        cells, _ = index._right_cells(right, "shape")
+        assert cells.where("fid = 2").count() <= grid.max_cells

@@ -49,23 +49,27 @@ class GridSpec:
     so that touching and collinear cases are decided exactly.  Each left-side
     shape is placed on the finest grid level where it covers at most
     ``max_cells`` cells; level ``k`` has cells ``cell_size * coarsen**k`` feet
-    wide.  The right side is cut on every level the left side uses.
+    wide, and the cells of the last level are the quarters of the whole plane, so
+    that a shape of any extent has few.  The right side is cut on every level the
+    left side uses.
 
     The left side is broadcast when its estimated size is at most
-    ``broadcast_bytes``; otherwise both sides are shuffled on their cell and
-    the right side is spread over ``salt_buckets`` salts so that one dense cell
-    is processed by many tasks.
+    ``broadcast_bytes``; otherwise both sides are shuffled on their cell.  A cell
+    that holds more than ``cell_rows`` of the right side's rows is split into parts of
+    about that many, so that a dense cell is processed by many tasks.
     """
 
     cell_size: float = 1000.0
     coarsen: int = 8
-    levels: int = 3
+    levels: int = 4
     max_cells: int = 64
     scale: int = 1000
     broadcast_bytes: int = 64 * 1024 * 1024
-    salt_buckets: int = 16
+    cell_rows: int = 20_000
 
     def cell_units(self, level: int) -> int:
+        if level == self.levels - 1:
+            return 1 << 62
         return int(round(self.cell_size * self.scale)) * (self.coarsen**level)
 
 

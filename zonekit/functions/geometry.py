@@ -15,8 +15,8 @@ A prepared shape (see :func:`prepare`) is a struct with
 * ``firsts`` - the first vertex of each non-empty part,
 * ``poly``  - whether the shape is a polygon (has an inside).
 
-A NULL shape, or one without any vertex, prepares to NULL and never
-intersects anything.
+A NULL shape, one without any vertex, and one with a NULL, non-finite or absurdly
+large coordinate prepare to NULL and never intersect anything.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from ..config import TARGET_SRID
 
 
 def _fixed(value: Column, scale: int) -> Column:
-    return F.round(value * F.lit(float(scale))).cast("long")
+    """NULL for values that are not finite or too large for fixed point."""
+    return F.round(value * F.lit(float(scale))).try_cast("long")
 
 
 def _segments_of_part(part: Column) -> Column:
@@ -77,8 +78,8 @@ def prepare_from_fixed(shape: Column, parts: Column) -> Column:
         F.transform(F.filter(parts, lambda p: F.size(p) > 0), lambda p: p[0]).alias("firsts"),
         (F.lower(shape["kind"]) == F.lit("polygon")).alias("poly"),
     )
-    usable = shape.isNotNull() & (F.size(verts) > 0)
-    return F.when(usable, prepared)
+    fixed = F.forall(verts, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
+    return F.when(shape.isNotNull() & (F.size(verts) > 0) & fixed, prepared)
 
 
 def _sign(e: Column) -> Column:
@@ -87,8 +88,16 @@ def _sign(e: Column) -> Column:
     return F.signum(e)
 
 
+def _cross(ux: Column, uy: Column, vx: Column, vy: Column) -> Column:
+    """Cross product of two vectors, exact while it fits a long.  Only shapes some
+    thousand miles across exceed that; double precision then still decides all but
+    contacts narrower than a unit."""
+    exact = F.try_subtract(F.try_multiply(ux, vy), F.try_multiply(uy, vx)).cast("double")
+    return F.coalesce(exact, ux.cast("double") * vy - uy.cast("double") * vx)
+
+
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+    return _cross(bx - ax, by - ay, cx - ax, cy - ay)
 
 
 def _seg_box_meets(s: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
@@ -128,7 +137,7 @@ def point_inside(p: Column, g: Column) -> Column:
 
     def crosses(s: Column) -> Column:
         straddles = (s["ay"] > p["y"]) != (s["by"] > p["y"])
-        t = (s["bx"] - s["ax"]) * (p["y"] - s["ay"]) - (p["x"] - s["ax"]) * (s["by"] - s["ay"])
+        t = _cross(s["bx"] - s["ax"], s["by"] - s["ay"], p["x"] - s["ax"], p["y"] - s["ay"])
         # The crossing lies right of p when t and the edge's rise share a sign.
         right = F.signum(t) * F.signum(s["by"] - s["ay"]) > 0
         return straddles & right

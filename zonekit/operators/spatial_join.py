@@ -16,7 +16,8 @@ written as ordinary DataFrame operations:
 Shapes of very different sizes (buffers from 40 feet to over a mile, long
 pipes, large project boundaries) are each placed on the finest grid level
 where they cover at most ``GridSpec.max_cells`` cells, so no shape explodes
-into many cells.  A pair must meet at the coarser of its two shapes' levels,
+into many cells; the last level has one cell for each quarter of the plane, for
+shapes of any extent.  A pair must meet at the coarser of its two shapes' levels,
 exactly once and without small-by-small candidates at coarse levels:
 
 * role 0: left shapes are cut at their own level; right shapes are cut at
@@ -27,10 +28,9 @@ exactly once and without small-by-small candidates at coarse levels:
 
 The role is part of the join key.  The left side is broadcast when its
 estimated size is within ``GridSpec.broadcast_bytes``; otherwise both sides
-shuffle on the cell and the right side is spread over
-``GridSpec.salt_buckets`` salts, the left side being copied to each salt, so a
-single dense cell (a hot spot that holds a large share of all rows) is split
-across many tasks.
+shuffle on the cell.  The right side's rows are counted per cell first.  A dense cell
+(a hot spot that holds a large share of all rows) is split into parts for many tasks,
+and only the left shapes in such a cell are copied to its parts.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from ..config import GridSpec
 from ..functions.geometry import fixed_parts, intersects, prepare_from_fixed
+from ..sources.workspace import written
 
 _G = "_g"
 _LG, _RG = "_lg", "_rg"
@@ -199,6 +200,11 @@ class SpatialIndex:
         )
         return cells, keep
 
+    def _dense_cells(self, rcells: DataFrame, keys: list[str]) -> DataFrame:
+        """``(*keys, _parts)`` of the cells with more rows than one task should take."""
+        counts = rcells.groupBy(*keys).agg(F.ceil(F.count("*") / self.grid.cell_rows).cast("int").alias("_parts"))
+        return written(counts.where("_parts > 1"), "dense-cells")
+
     def pairs(self, right: DataFrame, shape: str = "shape") -> DataFrame:
         """Every (left row, right row) whose shapes intersect; duplicate rows on
         either side give duplicate pairs.  Columns: the left side's, then the
@@ -211,11 +217,12 @@ class SpatialIndex:
         if self.broadcast:
             lside = F.broadcast(lcells)
         else:
-            n = self.grid.salt_buckets
-            lside = lcells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+            dense = self._dense_cells(rcells, keys)
+            parts = F.coalesce("_parts", F.lit(1))
             row_hash = F.xxhash64(*[F.col(c) for c in rkeep], F.col(f"{_RG}.x0"), F.col(f"{_RG}.y0"))
-            rcells = rcells.withColumn("_salt", F.pmod(row_hash, F.lit(n)).cast("int"))
-            keys = keys + ["_salt"]
+            lside = lcells.join(dense, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+            rcells = rcells.join(dense, keys, "left").withColumn("_part", F.pmod(row_hash, parts).cast("int")).drop("_parts")
+            keys = keys + ["_part"]
         cs = F.element_at(_level_sizes(self.grid), F.col("_lvl") + 1)
         lg, rg = F.col(_LG), F.col(_RG)
         joined = lside.join(rcells, keys, "inner")

@@ -8,6 +8,8 @@ overwrites a table it reads and a rerun after a stop starts clean.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,12 +195,20 @@ def approx_request_age_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_top_assets(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Assets named by more than ``share`` of the recent requests that name an
-    asset.  Counts are combined map-side, so the hot asset costs no more than
-    any other; the total comes from a scalar subquery over the same scan."""
-    wr = read_table(spark, data_dir, "work_requests")
-    recent = staging.recent_requests(wr, RefreshConfig()).where(F.col("asset_id").isNotNull()).select("asset_id")
-    total = recent.agg(F.count(F.lit(1))).scalar()
-    per = recent.groupBy("asset_id").agg(F.count(F.lit(1)).alias("calls"))
-    return per.where(F.col("calls") > total * F.lit(share))
+    """Assets named by more than ``share`` of the recent requests that name an asset, with
+    estimated counts, from one scan.
 
+    A frequent-items sketch holds a fixed number of counters in every task.  Its counts
+    are off by at most a quarter of ``share``, so every asset above ``share`` is found and
+    none below half of it.
+    """
+    wr = read_table(spark, data_dir, "work_requests")
+    recent = staging.recent_requests(wr, RefreshConfig()).where(F.col("asset_id").isNotNull())
+    most = math.ceil(2 / share)
+    # The sketch's error is 3.5 / counters of all rows.
+    counters = 1 << math.ceil(math.log2(3.5 * 4 / share))
+    top = F.expr(f"approx_top_k(asset_id, {most}, {counters})")
+    found = recent.agg(top.alias("top"), F.count("*").alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("count") > F.col("n") * (0.75 * share)).select(
+        F.col("item").alias("asset_id"), F.col("count").alias("calls")
+    )
