@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from zonekit.plans import queries
+from zonekit.sources.publish import commit_markers
 from zonekit.sources.tables import read_table
 from zonekit.sources.workspace import new_folder
 from zonekit.streaming import streams
@@ -70,3 +71,19 @@ def test_keyed_table_replay_and_null_keys(spark):
     got = {(r.day, r.lob): r.n for r in table.read().collect()}
     assert got == {("d1", "a"): 1, ("d1", None): 5, ("d2", "a"): 1}
     assert table.last_batch() == 1
+
+
+def test_keyed_table_writes_changes_and_now_and_then_the_whole(spark):
+    root = new_folder(spark, "test-keyed")
+    table = KeyedTable(spark, root, ["k"], most_changes=3)
+    want = {}
+    for batch in range(9):
+        rows = [(k, batch) for k in (None, batch, batch // 2)]
+        rows = list(dict(rows).items())
+        table.upsert(spark.createDataFrame(rows, "k long, v long"), batch)
+        table.upsert(spark.createDataFrame([(99, 99)], "k long, v long"), batch)  # a replay
+        want |= dict(rows)
+        assert sorted(map(str, table.read().collect())) == sorted(f"Row(k={k}, v={v})" for k, v in want.items())
+        assert len(table._parts()) <= 4
+    changes = commit_markers(spark, root).where("note = 'changes'")
+    assert changes.agg({"rows": "max"}).first()[0] <= 3

@@ -8,7 +8,7 @@ import pytest
 
 import rule_model as ref
 from conftest import data_dir
-from zonekit.plans import jobs, reports, zone_queries
+from zonekit.plans import jobs, queries, reports, zone_queries
 
 DATASET = "odd"
 
@@ -209,3 +209,22 @@ def test_coverage_and_mismatch(spark):
             want[f["inspection_id"]] = "no_contact"
     got_m = {r.inspection_id: r.issue for r in reports.inspection_asset_mismatch(spark, d).collect()}
     assert got_m == want
+
+
+@pytest.mark.parametrize(
+    "query, layer",
+    [
+        (zone_queries.zone_structure_pairs, "sani_structures"),
+        (zone_queries.zone_line_pairs, "sani_lines"),
+        (zone_queries.zone_request_pairs, "work_requests"),
+        (zone_queries.zone_length_by_attributes, "sani_lines"),
+        (zone_queries.maintainer_frequency, "sani_lines"),
+        (zone_queries.request_counts_by_category, "work_requests"),
+        (queries.sani_primary_attributes, "sani_lines"),
+        (queries.storm_primary_material_by_total_length, "storm_lines"),
+    ],
+)
+def test_each_layer_is_joined_once(spark, query, layer):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # Pairs that are read twice were written before, and don't scan the layer again.
+    assert plan.count(f"{layer}.parquet") <= 1

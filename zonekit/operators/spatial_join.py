@@ -205,9 +205,9 @@ class SpatialIndex:
         counts = rcells.groupBy(*keys).agg(F.ceil(F.count("*") / self.grid.cell_rows).cast("int").alias("_parts"))
         return written(counts.where("_parts > 1"), "dense-cells")
 
-    def pairs(self, right: DataFrame, shape: str = "shape") -> DataFrame:
-        """Every (left row, right row) whose shapes intersect; duplicate rows on
-        either side give duplicate pairs.  Columns: the left side's, then the
+    def pairs(self, right: DataFrame, shape: str = "shape", only: Column | None = None) -> DataFrame:
+        """Every (left row, right row) whose shapes intersect and that ``only`` holds for
+        (tested before the shapes); duplicate rows on either side give duplicate pairs.  Columns: the left side's, then the
         right side's, without shapes."""
         rcells, rkeep = self._right_cells(right, shape)
         lcells = self.cells
@@ -216,6 +216,9 @@ class SpatialIndex:
         rcells = rcells.withColumn("_srid", F.col(f"{_RG}.srid"))
         if self.broadcast:
             lside = F.broadcast(lcells)
+        elif rcells.isStreaming:
+            # A micro-batch is bounded and can't be counted beforehand.
+            lside = lcells
         else:
             dense = self._dense_cells(rcells, keys)
             parts = F.coalesce("_parts", F.lit(1))
@@ -228,13 +231,16 @@ class SpatialIndex:
         joined = lside.join(rcells, keys, "inner")
         ref_x = F.floor(F.greatest(lg["x0"], rg["x0"]) / cs)
         ref_y = F.floor(F.greatest(lg["y0"], rg["y0"]) / cs)
+        if only is not None:
+            joined = joined.where(only)
         hits = joined.where((F.col("_cx") == ref_x) & (F.col("_cy") == ref_y) & intersects(lg, rg))
         return hits.select(*self.columns, *rkeep)
 
     def left_join(self, left: DataFrame, right: DataFrame, key: str, shape: str = "shape") -> DataFrame:
         """``pairs`` plus every left row that meets nothing, once, with NULL
         right-side columns.  ``key`` must identify left rows uniquely."""
-        hits = self.pairs(right, shape)
+        # Both parts of the result read the pairs, so they are written once.
+        hits = written(self.pairs(right, shape), "pairs")
         rcols = [c for c in right.columns if c != shape]
         matched = hits.select(key).distinct()
         lonely = left.select(*self.columns).join(matched, key, "left_anti")

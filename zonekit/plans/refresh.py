@@ -41,7 +41,7 @@ from ..operators.spatial_join import SpatialIndex
 from ..operators.updates import set_where, update_from
 from ..sources.schemas import DERIVED_NAMES
 from ..sources.tables import Sources
-from ..sources.workspace import new_folder
+from ..sources.workspace import new_folder, written
 from . import staging, summaries
 
 ZONE_KEYS = ["objectid", "project_id"]
@@ -412,14 +412,9 @@ class ZoneRefresh:
             .agg(F.sum("pairs").alias("line_pairs"), F.sum("length_ft").alias("length_ft"))
         )
         ids = self.zone_keys.where(F.col("project_id").isNotNull()).select("project_id").distinct()
-        empty = ids.join(per.select("project_id").distinct(), "project_id", "left_anti").select(
-            "project_id",
-            F.lit(None).cast("string").alias("maintainer_key"),
-            F.lit(None).cast("string").alias("material_key"),
-            F.lit(0).cast("long").alias("line_pairs"),
-            F.lit(0.0).alias("length_ft"),
+        both = ids.join(per, "project_id", "left").withColumns(
+            {"line_pairs": F.coalesce("line_pairs", F.lit(0)), "length_ft": F.coalesce("length_ft", F.lit(0.0))}
         )
-        both = per.unionByName(empty)
         return both.select(
             "*",
             blank_label(F.col("maintainer_key"), UNKNOWN_MAINTAINER).alias("maintainer_label"),
@@ -431,7 +426,8 @@ class ZoneRefresh:
         rows, and the material label of the single longest summary row.  The
         corrected ranking counts line pairs per maintainer and sums lengths per
         material.  Ties go to the smaller label; lengths compare at 0.001 ft."""
-        g = self.attribute_groups(network)
+        # Both rankings read the groups, which are few; the pipes are joined once.
+        g = written(self.attribute_groups(network), "attribute-groups")
         if corrected:
             by_m = g.groupBy("project_id", "maintainer_label").agg(F.sum("line_pairs").alias("_n"))
             maint = top_value(by_m, ["project_id"], "maintainer_label", F.col("_n"), "maintainer")

@@ -141,10 +141,7 @@ def request_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("pairs").cast("long").alias("request_pairs"))
     )
     ids = job.zone_keys.where(F.col("project_id").isNotNull()).select("project_id").distinct()
-    empty = ids.join(per.select("project_id").distinct(), "project_id", "left_anti").select(
-        "project_id", F.lit(None).cast("string").alias("line_of_business"), F.lit(0).cast("long").alias("request_pairs")
-    )
-    return per.unionByName(empty)
+    return ids.join(per, "project_id", "left").withColumn("request_pairs", F.coalesce("request_pairs", F.lit(0)))
 
 
 def yearly_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +246,8 @@ def overlapping_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     right = z.select(
         F.col("objectid").alias("objectid_b"), F.col("project_id").alias("pid_b"), F.col("project_type").alias("type_b"), "shape"
     )
-    pairs = index.pairs(right)
-    keep = (F.col("objectid_a") < F.col("objectid_b")) & (
+    pairs = index.pairs(right, only=F.col("objectid_a") < F.col("objectid_b"))
+    keep = (
         F.col("pid_a").isNull() | F.col("pid_b").isNull() | (F.col("pid_a") != F.col("pid_b"))
     )
     return pairs.where(keep).select("objectid_a", "objectid_b", "type_a", "type_b")

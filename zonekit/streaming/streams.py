@@ -28,7 +28,11 @@ from ..sources.workspace import new_folder
 from .sink import KeyedTable
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+#: Files that one micro-batch takes.
+FILES_PER_BATCH = 100
+
+
+def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """A source table as a stream of its files, with its declared schema.
 
     A table stored as a folder of files streams that folder; a table stored as
@@ -56,12 +60,12 @@ def _await(query) -> None:
 
 
 # ---- exactly-once dedup ------------------------------------------------------
-def run_request_dedup(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
+def run_request_dedup(spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Pass every work request on once: the stream keeps every seen request id
     in its state, so copies are dropped however far apart they arrive.  The
     file sink commits each batch with the checkpoint, so a restart neither
     loses nor repeats rows."""
-    src = read_stream(spark, data_dir, "work_requests").select(
+    src = read_stream(spark, data_dir, "work_requests", files_per_batch).select(
         "request_id", "request_date", "line_of_business", "asset_id", "entered_at"
     )
     q = (
@@ -82,18 +86,20 @@ def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- request tagging ---------------------------------------------------------
-def tagged_requests(spark: SparkSession, data_dir: str, cfg: RefreshConfig, index: SpatialIndex) -> DataFrame:
+def tagged_requests(
+    spark: SparkSession, data_dir: str, cfg: RefreshConfig, index: SpatialIndex, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Streaming pairs of (work request, buffer) that intersect, any date."""
-    src = read_stream(spark, data_dir, "work_requests")
+    src = read_stream(spark, data_dir, "work_requests", files_per_batch)
     staged = staging.relabel_srid(src, cfg.target_srid).select(
         "request_id", "request_date", "line_of_business", "entered_at", "shape"
     )
     return index.pairs(staged)
 
 
-def run_request_zone_tagging(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
+def run_request_zone_tagging(spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     cfg = RefreshConfig()
-    tagged = tagged_requests(spark, data_dir, cfg, _zone_index(spark, data_dir, cfg))
+    tagged = tagged_requests(spark, data_dir, cfg, _zone_index(spark, data_dir, cfg), files_per_batch)
     q = (
         tagged.select("request_id", "objectid", "project_id", "entered_at")
         .writeStream.format("parquet")
@@ -112,14 +118,14 @@ def stream_request_zone_tagging(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---- running call counts -------------------------------------------------------
-def run_call_counts(spark: SparkSession, data_dir: str, groups_root: str, result_root: str, checkpoint: str) -> None:
+def run_call_counts(spark: SparkSession, data_dir: str, groups_root: str, result_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Recent request pairs counted per project id and line of business in the
     stream's state; every micro-batch upserts the changed groups, then the
     call counts of the buffers of the changed ids, keyed by objectid."""
     cfg = RefreshConfig()
     index = _zone_index(spark, data_dir, cfg)
     zones = read_table(spark, data_dir, "project_buffers").select(*ZONE_KEYS)
-    recent = staging.recent_requests(read_stream(spark, data_dir, "work_requests"), cfg)
+    recent = staging.recent_requests(read_stream(spark, data_dir, "work_requests", files_per_batch), cfg)
     staged = staging.relabel_srid(recent, cfg.target_srid).select(
         trimmed(F.col("line_of_business")).alias("lob_key"), "shape"
     )
@@ -171,10 +177,10 @@ def stream_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- daily call counts ---------------------------------------------------------
-def run_daily_call_counts(spark: SparkSession, data_dir: str, result_root: str, checkpoint: str) -> None:
+def run_daily_call_counts(spark: SparkSession, data_dir: str, result_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Requests per calendar day of request date and line of business; a late
     row updates its day's count whenever it arrives."""
-    src = read_stream(spark, data_dir, "work_requests").where(F.col("request_date").isNotNull())
+    src = read_stream(spark, data_dir, "work_requests", files_per_batch).where(F.col("request_date").isNotNull())
     counts = src.groupBy(
         F.to_date("request_date").alias("day"), trimmed(F.col("line_of_business")).alias("line_of_business")
     ).agg(F.count(F.lit(1)).alias("requests"))
@@ -192,16 +198,17 @@ def run_daily_call_counts(spark: SparkSession, data_dir: str, result_root: str,
 def stream_daily_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "stream/daily_calls")
     run_daily_call_counts(spark, data_dir, f"{root}/result", f"{root}/checkpoint")
-    return KeyedTable(spark, f"{root}/result", ["day", "line_of_business"]).read()
+    table = KeyedTable(spark, f"{root}/result", ["day", "line_of_business"]).read()
+    return spark.createDataFrame([], "day date, line_of_business string, requests long") if table is None else table
 
 
 # ---- running inspection summary -------------------------------------------------
-def run_inspection_summary(spark: SparkSession, data_dir: str, per_zone_root: str, checkpoint: str) -> None:
+def run_inspection_summary(spark: SparkSession, data_dir: str, per_zone_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Per-buffer sanitary inspection figures kept in the stream's state and
     upserted by objectid every micro-batch."""
     cfg = RefreshConfig()
     index = _zone_index(spark, data_dir, cfg)
-    staged = staging.sanitary_inspections(read_stream(spark, data_dir, "tv_inspections"), cfg)
+    staged = staging.sanitary_inspections(read_stream(spark, data_dir, "tv_inspections", files_per_batch), cfg)
     pairs = index.pairs(staged.select("rating", "stale", "infiltration_count", "structural_count", "shape"))
     per_zone = pairs.groupBy("objectid").agg(
         F.count(F.lit(1)).alias("sani_pairs"),
