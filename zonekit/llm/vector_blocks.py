@@ -66,21 +66,22 @@ def segmented(rows: DataFrame, make: Callable[[pa.Table], Mapping[str, np.ndarra
     """The index ``(segment, body)`` of ``rows(id, ...)``: ``make`` turns a segment's rows
     into the arrays that a search reads.  Rows of different ``kind`` never share a
     segment; there should be few kinds."""
-    rows = rows.withColumn("kind", F.lit(0) if kind is None else kind)
-    before = Window.orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
-    kinds = (
-        rows.groupBy("kind")
-        .agg(F.ceil(F.count("*") / SEGMENT_ROWS).alias("slices"))
-        .withColumn("first", F.coalesce(F.sum("slices").over(before), F.lit(0)))
-    )
-    kinds = written(kinds, "kinds")
-    n = kinds.agg(F.sum("slices")).first()[0] or 1
-    dealt = rows.join(F.broadcast(kinds), "kind").withColumn("segment", F.col("first") + F.pmod(F.xxhash64("id"), "slices"))
+    if kind is None:
+        n = -(-rows.count() // SEGMENT_ROWS) or 1
+        dealt = rows.withColumn("segment", F.pmod(F.xxhash64("id"), F.lit(n)))
+    else:
+        rows = rows.withColumn("kind", kind)
+        before = Window.orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
+        kinds = rows.groupBy("kind").agg(F.ceil(F.count("*") / SEGMENT_ROWS).alias("slices"))
+        kinds = written(kinds.withColumn("first", F.coalesce(F.sum("slices").over(before), F.lit(0))), "kinds")
+        n = kinds.agg(F.sum("slices")).first()[0] or 1
+        segment = F.col("first") + F.pmod(F.xxhash64("id"), "slices")
+        dealt = rows.join(F.broadcast(kinds), "kind").withColumn("segment", segment).drop("kind", "slices", "first")
 
     def index(segment: pa.Table) -> pa.Table:
         return pa.table({"segment": segment["segment"][:1], "body": pa.array([_packed(make(segment))], pa.binary())})
 
-    dealt = dealt.drop("kind", "slices", "first").repartition(min(2 * n, PARTITIONS), "segment")
+    dealt = dealt.repartition(min(2 * n, PARTITIONS), "segment")
     return written(dealt.groupBy("segment").applyInArrow(index, "segment long, body binary"), "segments")
 
 
