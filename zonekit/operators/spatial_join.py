@@ -91,6 +91,19 @@ def _level_sizes(grid: GridSpec) -> Column:
     return F.array(*[F.lit(grid.cell_units(k)).cast("long") for k in range(grid.levels)])
 
 
+def _no_cells() -> Column:
+    return F.array().cast("array<struct<lvl:int,role:int,cx:bigint,cy:bigint>>")
+
+
+def _tagged(g: Column, grid: GridSpec, level: Column, role: int) -> Column:
+    """The cells of prepared shape ``g`` at a grid level, as parts of the join key."""
+    # A one-argument lambda: transform would pass an element index to a second parameter.
+    return F.transform(
+        _cells(g, F.element_at(_level_sizes(grid), level + 1)),
+        lambda c: F.struct(level.alias("lvl"), F.lit(role).alias("role"), c["cx"].alias("cx"), c["cy"].alias("cy")),
+    )
+
+
 @dataclass
 class SpatialIndex:
     """The left side of a spatial join, prepared and cut into grid cells once
@@ -115,22 +128,9 @@ class SpatialIndex:
         # every coarser level, where features too large for the finer levels
         # are cut.  A pair meets exactly once: at the coarser of the two
         # shapes' levels.
-        def tag(level: int, role: int):
-            return lambda c: F.struct(
-                F.lit(level).alias("lvl"), F.lit(role).alias("role"), c["cx"].alias("cx"), c["cy"].alias("cy")
-            )
-
         own = F.col("_own")
-        per_level = F.flatten(
-            F.array(
-                *[
-                    F.when(own == k, F.transform(_cells(g, F.lit(grid.cell_units(k)).cast("long")), tag(k, 0)))
-                    .when(own < k, F.transform(_cells(g, F.lit(grid.cell_units(k)).cast("long")), tag(k, 1)))
-                    .otherwise(F.array().cast("array<struct<lvl:int,role:int,cx:bigint,cy:bigint>>"))
-                    for k in range(grid.levels)
-                ]
-            )
-        )
+        up = [F.when(own < k, _tagged(g, grid, F.lit(k), 1)).otherwise(_no_cells()) for k in range(1, grid.levels)]
+        per_level = F.flatten(F.array(_tagged(g, grid, own, 0), *up))
         cells = with_level.select(*keep, _LG, F.explode(per_level).alias("_cell")).select(
             *keep,
             _LG,
@@ -171,25 +171,11 @@ class SpatialIndex:
         prepared = prepare(right, shape, keep, grid.scale, _RG).withColumn("_rown", _own_level(g, grid))
         own = F.col("_rown")
 
-        def tag(level: int, role: int):
-            # A one-argument lambda: transform would pass an element index to
-            # a second parameter.
-            return lambda c: F.struct(
-                F.lit(level).alias("lvl"), F.lit(role).alias("role"), c["cx"].alias("cx"), c["cy"].alias("cy")
-            )
-
-        empty = F.array().cast("array<struct<lvl:int,role:int,cx:bigint,cy:bigint>>")
-        parts = []
-        for k in range(grid.levels):
-            cut = _cells(g, F.lit(grid.cell_units(k)).cast("long"))
-            if k in self.levels:
-                # Role 0: meets left shapes whose own level is k, when this
-                # shape is no larger (its own level is k or finer).
-                parts.append(F.when(own <= k, F.transform(cut, tag(k, 0))).otherwise(empty))
-            if k > 0:
-                # Role 1: a shape too large for the finer levels meets the
-                # "up" cells of finer left shapes at its own level.
-                parts.append(F.when(own == k, F.transform(cut, tag(k, 1))).otherwise(empty))
+        # Role 0: meets left shapes whose own level is k, when this shape is no
+        # larger (its own level is k or finer).  Role 1: a shape too large for the
+        # finer levels meets the "up" cells of finer left shapes at its own level.
+        parts = [F.when(own <= k, _tagged(g, grid, F.lit(k), 0)).otherwise(_no_cells()) for k in self.levels]
+        parts.append(F.when(own > 0, _tagged(g, grid, own, 1)).otherwise(_no_cells()))
         cells = prepared.select(*keep, _RG, F.explode(F.flatten(F.array(*parts))).alias("_cell")).select(
             *keep,
             _RG,
