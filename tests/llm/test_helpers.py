@@ -29,10 +29,11 @@ def test_words_are_those_of_split():
 
 def test_archive_round_trip():
     payloads = [b"", b"<p>" + b"a" * 3_000_000, "é\r\n\r\n".encode()]
-    urls = [None, "http://a.example/%0A?x=1", "line\nend"]
+    urls = [None, "http://a.example/a%20b%0A?x=1", "line\nend"]
     raw = b"".join(warc.record(k, u, p, None, "2020-01-01T00:00:00Z") for k, (u, p) in enumerate(zip(urls, payloads)))
     raw += warc.record(9, "http://b.example", payloads[1], 1, "2020-01-01T00:00:00Z")
     read = list(warc.read_records(io.BytesIO(raw)))
+    urls[2] = "line%0Aend"
     assert [p for _, _, p in read] == [*payloads, b""]
     assert [f.get("WARC-Target-URI") for f, _, _ in read] == [*urls, "http://b.example"]
     assert read[3][0]["WARC-Type"] == "revisit" and read[3][1]["Content-Length"] == str(len(payloads[1]))
@@ -65,6 +66,12 @@ def test_shortages_go_to_siblings_first():
     assert mixture.leaf_budgets(5, {}, {}, 1) == {}
 
 
+def test_what_weighs_nothing_is_no_supply():
+    tokens = {("a", "x"): 1, ("a", "y"): 900, ("b", "x"): 1000}
+    given = mixture.leaf_budgets(100, tokens, {("a", "y"): 0.0}, epochs=1)
+    assert given == pytest.approx({("a", "x"): 1, ("a", "y"): 0, ("b", "x"): 99})
+
+
 def test_rising_means():
     got = quality.rising_means(np.array([0.1, 0.5, 0.2, 0.9]), np.array([1.0, 1, 2, 1]))
     assert got == pytest.approx([0.1, 0.3, 0.3, 0.9])

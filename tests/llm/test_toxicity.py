@@ -2,6 +2,8 @@
 
 import random
 
+import pandas as pd
+
 from zonekit.llm import toxicity
 
 
@@ -28,3 +30,10 @@ def test_labels_that_fill_more_shards_lose_no_toxic_text(spark, monkeypatch):
 
     few, whole, cut = found(learnt.where("id < 450"), 450), found(learnt, 900), found(learnt, 225)
     assert whole >= 90 and cut >= 0.95 * whole and cut >= few
+
+
+def test_the_order_of_rows_does_not_matter():
+    rows = pd.DataFrame(made_up(3, range(300)), columns=["id", "text", "label"]).assign(turn=lambda x: x["id"] * 7919 % 1009)
+    none = pd.DataFrame({"z": [], "n": []})
+    first, again = (toxicity._fit_shard(x, none) for x in (rows, rows.sample(frac=1, random_state=1)))
+    assert first.equals(again)

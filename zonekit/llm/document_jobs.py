@@ -26,6 +26,8 @@ TOXIC_FOLDS, TOXIC_FOLD_OUT, TOXIC = 5, 0, 0.5
 
 BUDGET_SHARE = 0.5
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+#: Of documents in any other language or none.
+OTHER_WEIGHT = 0.05
 MIXTURE_SEED = 1
 
 
@@ -120,8 +122,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         F.regexp_replace("source", r"\d$", "").alias("domain"),
         F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("words"),
     )
-    domains = [r[0] for r in named.select("domain").distinct().collect()]
-    weights = {(d, lang): w for d in domains for lang, w in LANGUAGE_WEIGHTS.items()}
+    branches = named.select("domain", "lang").distinct().collect()
+    weights = {(domain, lang): LANGUAGE_WEIGHTS.get(lang, OTHER_WEIGHT) for domain, lang in branches}
     return mix_sources(named, ["domain", "lang", "source"], "words", BUDGET_SHARE, weights, seed=MIXTURE_SEED)
 
 

@@ -52,6 +52,9 @@ def leaf_budgets(budget: float, tokens: Mapping[tuple, int], weights: Mapping[tu
     most: dict[tuple, float] = {}
     children: dict[tuple, set] = {}
     for leaf, n in tokens.items():
+        # What lies under a weight of 0 can't be taken, so it is no supply of those above.
+        if any(weights.get(leaf[:size], 1.0) <= 0 for size in range(1, len(leaf) + 1)):
+            n = 0
         for size in range(len(leaf), -1, -1):
             most[leaf[:size]] = most.get(leaf[:size], 0.0) + n * epochs
             if size:

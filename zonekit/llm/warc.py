@@ -40,13 +40,12 @@ class DamagedRecord(ValueError):
 
 def _head(first: str, fields: dict) -> bytes:
     """A first line and header lines; line ends inside a value are percent-encoded."""
-    lines = [first, *(f"{k}: {str(v).replace('%', '%25').replace(chr(13), '%0D').replace(chr(10), '%0A')}" for k, v in fields.items() if v is not None)]
+    lines = [first, *(f"{k}: {str(v).replace(chr(13), '%0D').replace(chr(10), '%0A')}" for k, v in fields.items() if v is not None)]
     return "\r\n".join(lines).encode() + _END
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return {k: v.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%") for k, v in pairs}
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
 
 def record(page: int, url: str | None, payload: bytes, refers_to: int | None, written_at: str) -> bytes:
