@@ -146,7 +146,7 @@ class SpatialIndex:
             # joined against it.  Lost blocks are recomputed from the scan.
             cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
         # One small job over the left side: which grid levels hold its own
-        # cells and how large the cut side is, to choose broadcast or salting.
+        # cells and how large the cut side is, to choose whether to broadcast it.
         est_bytes = F.lit(96) + F.size(g["segs"]) * F.lit(48) + F.size(g["firsts"]) * F.lit(24)
         stats = cells.agg(
             F.sum(est_bytes).alias("bytes"),
