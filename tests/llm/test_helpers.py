@@ -1,14 +1,11 @@
 """The parts that work without Spark.  All texts are made up."""
 
 import io
-import random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from zonekit.llm import mixture, quality, warc
-from zonekit.llm.languages import LetterModel, _keys
 from zonekit.llm.textarrays import NOT_SPACE, Words
 from zonekit.llm.url_rules import BloomFilter, listed
 
@@ -75,13 +72,3 @@ def test_what_weighs_nothing_is_no_supply():
 def test_rising_means():
     got = quality.rising_means(np.array([0.1, 0.5, 0.2, 0.9]), np.array([1.0, 1, 2, 1]))
     assert got == pytest.approx([0.1, 0.3, 0.3, 0.9])
-
-
-def test_letter_probabilities_sum_to_one():
-    rng = random.Random(1)
-    keys, _ = _keys(*block(["".join(rng.choices("abc ", k=300)), "", "12", "ab"]))
-    counts = pd.Series(keys).value_counts()
-    letters = np.unique(keys & np.uint64(0xFFFF))
-    model = LetterModel(counts.index.to_numpy(np.uint64), counts.to_numpy(), len(letters))
-    for context in keys[:20] & np.uint64(0xFFFFFFFFFFFF):
-        assert model.probability((context << np.uint64(16)) | letters).sum() == pytest.approx(1)

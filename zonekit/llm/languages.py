@@ -6,32 +6,34 @@ interpolated with shorter contexts by absolute discounting, where the shorter
 contexts count in how many different places a sequence occurs.  A text is given
 the language whose model needs the fewest bits per letter.
 
-Four letters of 16 bits make one 64-bit key.  The counts of all keys over all
-training texts are summed by Spark; the models are sorted arrays of the keys
-seen, with each language's bits per key beside them.  A language is accepted
-only if the text needs no more bits per letter than nearly all training texts
-of that language do.
+Four letters of 16 bits make one 64-bit key.  Spark sums the counts of all keys over
+all training texts and keeps them, with what the models need, in a written table that
+grows with the corpus.  Tasks hold the bits of the most frequent keys as sorted hash
+arrays of a bounded size; what a text has besides is joined with the table.  So every
+sequence counts, however many there are.
+
+A language is accepted only if the text needs no more bits per letter than nearly all
+training texts of that language do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import sampled_ids
-from .selection import with_ids
-from .textarrays import batch_of, blocks
+from ..sources.workspace import written
+from .textarrays import blocks
 
 ORDER = 4
-#: Sequences kept, over all languages; the rarest go first. 48 MB at most.
-MOST_SEQUENCES = 2_000_000
-CALIBRATION_TEXTS = 4_000
+#: Bits that each task holds, one for each frequent sequence and language: 32 MB.
+HELD_BITS = 8_000_000
 ACCEPTED_SHARE = 0.995
 #: Letters that count as independent evidence in a score.
 EVIDENCE = 30
@@ -102,66 +104,15 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flushed()
 
 
-class _Contexts:
-    """Counts of sequences of one length, and of what follows each context."""
+class FrequentSequences:
+    """Bits of some sequences in every language, looked up by their hash."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.keys, self.counts = keys, counts
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        self.discount = once / (once + 2 * twice) if once and twice else 0.5
-        self.contexts, first = np.unique(keys >> np.uint64(16), return_index=True)
-        self.totals = np.add.reduceat(counts, first) if len(keys) else counts
-        self.kinds = np.diff(np.append(first, len(keys)))
-
-    @staticmethod
-    def find(among: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
-        return np.where(among[at] == keys, values[at], 0)
-
-
-class LetterModel:
-    """The Kneser-Ney model of one language."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, alphabet: int):
-        self.alphabet = alphabet
+    def __init__(self, keys: np.ndarray, bits: np.ndarray):
         order = np.argsort(keys)
-        self.levels = [_Contexts(keys[order], counts[order])]
-        for size in range(ORDER - 1, 0, -1):
-            shorter = self.levels[-1].keys & np.uint64((1 << 16 * size) - 1)
-            self.levels.append(_Contexts(*np.unique(shorter, return_counts=True)))
-
-    def probability(self, keys: np.ndarray) -> np.ndarray:
-        p = np.full(len(keys), 1 / self.alphabet)
-        for size, level in enumerate(reversed(self.levels), 1):
-            ends = keys & np.uint64((1 << 16 * size) - 1)
-            total = level.find(level.contexts, level.totals, ends >> np.uint64(16))
-            kinds = level.find(level.contexts, level.kinds, ends >> np.uint64(16))
-            count = level.find(level.keys, level.counts, ends)
-            seen = (np.maximum(count - level.discount, 0) + level.discount * kinds * p) / np.maximum(total, 1)
-            p = np.where(total > 0, seen, p)
-        return p
-
-
-class LanguageModels:
-    """All languages' models and their bits for every sequence that any of them has seen."""
-
-    def __init__(self, counts):
-        self.languages = sorted(counts["lang"].unique())
-        keys = counts["key"].to_numpy().view(np.uint64)
-        self.keys = np.unique(keys)
-        alphabet = len(np.unique(keys & np.uint64(0xFFFF))) + 1
-        self.models = []
-        for lang in self.languages:
-            own = (counts["lang"] == lang).to_numpy()
-            self.models.append(LetterModel(keys[own], counts["n"].to_numpy()[own], alphabet))
-        self.bits = self._computed(self.keys)
-        self.limits = np.full(len(self.languages), np.inf)
-
-    def _computed(self, keys: np.ndarray) -> np.ndarray:
-        return np.stack([-np.log2(m.probability(keys)) for m in self.models], axis=1).astype(np.float32)
+        self.keys, self.bits = keys[order], bits[order].astype(np.float32)
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "slots"}
+        return {"keys": self.keys, "bits": self.bits}
 
     @cached_property
     def slots(self) -> tuple[np.uint64, np.ndarray]:
@@ -172,70 +123,167 @@ class LanguageModels:
         table[(self.keys * np.uint64(0x9E3779B97F4A7C15)) >> shift] = np.arange(len(self.keys))
         return shift, table
 
-    def bits_of(self, keys: np.ndarray) -> np.ndarray:
+    def bits_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each key, and the places of those not held, whose bits are 0."""
+        if not len(self.keys):
+            return np.zeros((len(keys), self.bits.shape[1])), np.arange(len(keys))
         shift, table = self.slots
         at = table[(keys * np.uint64(0x9E3779B97F4A7C15)) >> shift]
         missed = np.flatnonzero(self.keys[at] != keys)
         at[missed] = np.minimum(np.searchsorted(self.keys, keys[missed]), len(self.keys) - 1)
-        bits = self.bits[at]
-        unseen = missed[self.keys[at[missed]] != keys[missed]]
-        if len(unseen):
-            distinct, place = np.unique(keys[unseen], return_inverse=True)
-            bits[unseen] = self._computed(distinct)[place]
-        return bits
+        bits = self.bits[at].astype(np.float64)
+        missed = missed[self.keys[at[missed]] != keys[missed]]
+        bits[missed] = 0
+        return bits, missed
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """Models of ``languages``.
 
+    ``terms(lang, size, context, code, own, spare, total)`` has a row for each sequence
+    of up to four letters, with its discounted count ``own``, and one for each context,
+    with the count ``total`` of what follows it and the part ``spare`` of that which is
+    left to shorter contexts.  ``limits`` are the most bits per letter that a text
+    accepted as the language may need.
+    """
 
-def _identified(batches: Iterator[pa.RecordBatch], models: LanguageModels | None) -> Iterator[pa.RecordBatch]:
+    languages: list[str]
+    alphabet: int
+    terms: DataFrame
+    frequent: FrequentSequences
+    limits: list[float]
+
+    def bits(self, keys: DataFrame) -> DataFrame:
+        """``(key, bits)`` for distinct ``keys(key)``: bits in each language, in order."""
+        parts = []
+        for size in range(1, ORDER + 1):
+            end = _ending("key", size)
+            parts.append(F.struct(F.lit(size).alias("size"), F.lit(False).alias("context"), end.alias("code")))
+            before = F.shiftrightunsigned(end, 16)
+            parts.append(F.struct(F.lit(size).alias("size"), F.lit(True).alias("context"), before.alias("code")))
+        asked = keys.select("key", F.explode(F.array(*map(F.lit, self.languages))).alias("lang"))
+        found = asked.select("key", "lang", F.inline(F.array(*parts))).join(
+            self.terms, ["lang", "size", "context", "code"], "left"
+        )
+        sizes = range(1, ORDER + 1)
+        values = found.groupBy("key", "lang").agg(
+            *(F.max(F.when(F.col("size") == s, F.col(c))).alias(f"{c}{s}") for s in sizes for c in ("own", "spare", "total"))
+        )
+        chance = F.lit(1 / self.alphabet)
+        for s in sizes:
+            seen = (F.coalesce(f"own{s}", F.lit(0.0)) + F.col(f"spare{s}") * chance) / F.col(f"total{s}")
+            values = values.withColumn(f"chance{s}", F.coalesce(seen, chance))
+            chance = F.col(f"chance{s}")
+        by_language = F.array_sort(F.collect_list(F.struct("lang", (-F.log2(chance)).alias("bits"))))
+        return values.groupBy("key").agg(by_language["bits"].alias("bits"))
+
+
+def _ending(key: str, size: int) -> Column:
+    """The last ``size`` letters of a key."""
+    return F.col(key) if size == ORDER else F.col(key).bitwiseAND(F.lit((1 << 16 * size) - 1))
+
+
+def _terms(counts: DataFrame) -> DataFrame:
+    """The ``terms`` of the models for ``counts(lang, key, n)``."""
+    level = counts.select("lang", F.col("key").alias("code"), "n")
+    levels = level.withColumn("size", F.lit(ORDER))
+    for size in range(ORDER - 1, 0, -1):
+        level = level.groupBy("lang", _ending("code", size).alias("code")).agg(F.count("*").alias("n"))
+        levels = levels.unionByName(level.withColumn("size", F.lit(size)))
+    levels = written(levels, "letter-sequences")
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discounts = levels.groupBy("lang", "size").agg(
+        F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount")
+    )
+    contexts = levels.groupBy("lang", "size", F.shiftrightunsigned("code", 16).alias("code")).agg(
+        F.sum("n").cast("double").alias("total"), F.count("*").alias("kinds")
+    )
+    none = F.lit(None).cast("double")
+    own = levels.join(discounts, ["lang", "size"]).select(
+        "lang",
+        "size",
+        F.lit(False).alias("context"),
+        "code",
+        F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)).alias("own"),
+        none.alias("spare"),
+        none.alias("total"),
+    )
+    left = contexts.join(discounts, ["lang", "size"]).select(
+        "lang",
+        "size",
+        F.lit(True).alias("context"),
+        "code",
+        none.alias("own"),
+        (F.col("discount") * F.col("kinds")).alias("spare"),
+        "total",
+    )
+    return written(own.unionByName(left), "letter-models")
+
+
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent keys of ``counts``, ``most`` or fewer: those whose count has at
+    least so many binary digits."""
+    totals = counts.groupBy("key").agg(F.length(F.bin(F.sum("n"))).alias("digits"))
+    least, room = 65, most
+    for row in totals.groupBy("digits").count().orderBy(F.desc("digits")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["digits"]
+    return totals.where(F.col("digits") >= least).select("key")
+
+
+def _summed_bits(batches: Iterator[pa.RecordBatch], frequent: FrequentSequences) -> Iterator[pa.RecordBatch]:
+    """For each text a row with its number of keys (0 if it has no letter) and the sum of
+    the bits held; and a row for each of its keys that is not held, with its count."""
+    row = TaskContext.get().partitionId() << 40
     for rows, data, offsets in blocks(batches, "text"):
         n_texts = rows.num_rows
-        best, score, bits = np.full(n_texts, -1), np.zeros(n_texts), np.full(n_texts, np.nan)
         keys, firsts = _keys(data, offsets)
-        letters = np.append(0, np.cumsum((keys & np.uint64(0xFFFF)) != _SPACE_CODE))[firsts]
-        some = np.flatnonzero(np.diff(letters))
-        if models and len(some):
-            n = np.diff(firsts)[some]
-            # Texts without letters are skipped, their few keys fall to the text before.
-            sums = np.add.reduceat(models.bits_of(keys).astype(np.float64), firsts[some], axis=0)
-            mean = sums / n[:, None]
-            best[some], bits[some] = mean.argmin(axis=1), mean.min(axis=1)
-            odds = np.exp2((mean.min(axis=1)[:, None] - mean) * np.minimum(n, EVIDENCE)[:, None])
-            score[some] = 1 / odds.sum(axis=1)
-        names = pa.array([*(models.languages if models else []), UNDETERMINED], pa.string())
-        limits = np.append(models.limits if models else [], -np.inf)
-        yield batch_of(
-            rows,
-            "id",
-            lang=pc.take(names, pa.array(np.where(best < 0, len(names) - 1, best))),
-            score=score,
-            bits=pa.array(bits, from_pandas=True),
-            accepted=np.nan_to_num(bits, nan=np.inf) <= limits[best],
+        lettered = np.append(0, np.cumsum((keys & np.uint64(0xFFFF)) != _SPACE_CODE))[firsts]
+        size = np.where(np.diff(lettered) > 0, np.diff(firsts), 0)
+        text = np.repeat(np.arange(n_texts), np.diff(firsts))
+        keys, text = keys[size[text] > 0], text[size[text] > 0]
+        bits, missed = frequent.bits_of(keys)
+        sums = np.stack([np.bincount(text, b, n_texts) for b in bits.T], axis=1)
+        order = missed[np.lexsort((keys[missed], text[missed]))]
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(text[order]) != 0) | (keys[order][1:] != keys[order][:-1])
+        starts = np.flatnonzero(new)
+        others = order[starts]
+        missing = pa.nulls(len(others))
+        yield pa.RecordBatch.from_pydict(
+            {
+                "row": np.append(row + np.arange(n_texts), row + text[others]),
+                "id": pa.concat_arrays([rows.column("id").cast(pa.int64()), missing.cast(pa.int64())]),
+                "key": pa.concat_arrays([pa.nulls(n_texts, pa.int64()), pa.array(keys[others].view(np.int64))]),
+                "n": np.append(size, np.diff(np.append(starts, len(order)))).astype(np.int64),
+                "sums": pa.array([*sums, *[None] * len(others)], pa.list_(pa.float64())),
+            }
         )
+        row += n_texts
 
 
-def fit(texts: DataFrame) -> LanguageModels | None:
+def fit(texts: DataFrame, held_bits: int = HELD_BITS) -> LanguageModels | None:
     """Models of the languages in ``texts(id, text, lang)``; rows without text or
     language teach nothing.  None if there is nothing to learn from."""
     known = texts.where("text is not null and lang is not null").select("id", "text", "lang")
-    counts = (
-        known.select("text", "lang")
-        .mapInArrow(_counted, "lang string, key long, n long")
-        .groupBy("lang", "key")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "key")
-        .limit(MOST_SEQUENCES)
-        .toPandas()
-    )
-    if not len(counts):
+    counts = known.select("text", "lang").mapInArrow(_counted, "lang string, key long, n long")
+    counts = written(counts.groupBy("lang", "key").agg(F.sum("n").alias("n")), "letter-counts")
+    languages = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
+    if not languages:
         return None
-    models = LanguageModels(counts)
-    sample = with_ids(known, sampled_ids(known.select("id"), CALIBRATION_TEXTS))
-    limits = (
-        identify(sample, models).groupBy("lang").agg(F.percentile_approx("bits", ACCEPTED_SHARE).alias("limit")).collect()
-    )
-    for row in limits:
-        if row["lang"] in models.languages:
-            models.limits[models.languages.index(row["lang"])] = row["limit"]
-    return models
+    alphabet = counts.select(_ending("key", 1)).distinct().count() + 1
+    nothing = FrequentSequences(np.zeros(0, np.uint64), np.zeros((0, len(languages))))
+    models = LanguageModels(languages, alphabet, _terms(counts), nothing, [float("inf")] * len(languages))
+    held = models.bits(_frequent(counts, held_bits // len(languages))).toPandas()
+    if len(held):
+        frequent = FrequentSequences(held["key"].to_numpy().view(np.uint64), np.stack(held["bits"].to_numpy()))
+        models = replace(models, frequent=frequent)
+    usual = identify(known, models).groupBy("lang").agg(F.percentile_approx("bits", ACCEPTED_SHARE).alias("limit"))
+    limits = {row["lang"]: row["limit"] for row in usual.collect()}
+    return replace(models, limits=[limits.get(lang, float("inf")) for lang in languages])
 
 
 def identify(texts: DataFrame, models: LanguageModels | None) -> DataFrame:
@@ -245,6 +293,31 @@ def identify(texts: DataFrame, models: LanguageModels | None) -> DataFrame:
     there are no models.  ``score`` is the language's share of the evidence, ``bits``
     the bits per letter, and ``accepted`` whether they are usual for the language.
     """
-    return texts.select("id", "text").mapInArrow(
-        partial(_identified, models=models), "id long, lang string, score double, bits double, accepted boolean"
+    if models is None:
+        nothing = [F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")]
+        return texts.select("id", *nothing, F.lit(None).cast("double").alias("bits"), F.lit(False).alias("accepted"))
+    summed = written(
+        texts.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(
+            partial(_summed_bits, frequent=models.frequent),
+            "row long, id long, key long, n long, sums array<double>",
+        ),
+        "letter-bits",
+    )
+    others = summed.where("key is not null").select("row", "key", "n")
+    bits = written(models.bits(others.select("key").distinct()), "rare-letter-bits")
+    each = range(len(models.languages))
+    rest = others.join(bits, "key").groupBy("row").agg(F.array(*(F.sum(F.col("bits")[k] * F.col("n")) for k in each)).alias("rest"))
+    whole = summed.where("key is null").select("row", "id", "n", "sums").join(rest, "row", "left")
+    total = F.when(F.col("rest").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "rest", lambda a, b: a + b))
+    means = whole.where("n > 0").select("id", "n", F.transform(total, lambda x: x / F.col("n")).alias("means"))
+    least, weight = F.array_min("means"), F.least("n", F.lit(EVIDENCE))
+    odds = F.aggregate("means", F.lit(0.0), lambda sum_, x: sum_ + F.pow(F.lit(2.0), (least - x) * weight))
+    best = F.array_position("means", least).cast("int")
+    found = means.select(
+        "id",
+        F.element_at(F.array(*map(F.lit, models.languages)), best).alias("lang"),
+        (1 / odds).alias("score"),
+        least.alias("bits"),
+        (least <= F.element_at(F.array(*map(F.lit, models.limits)), best)).alias("accepted"),
     )
+    return found.unionByName(identify(whole.where("n = 0"), None))
