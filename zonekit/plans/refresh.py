@@ -96,8 +96,10 @@ def inspection_aggregates(matched_only: bool = False) -> dict[str, Column]:
     }
 
 
-def request_call_counts(groups: DataFrame, named_only: bool = False) -> DataFrame:
-    """Per project id from ``(project_id, lob_key, pairs)`` groups: the
+def request_call_counts(
+    groups: DataFrame, named_only: bool = False, by: tuple[str, ...] = ("project_id",)
+) -> DataFrame:
+    """Per project id (or ``by``) from ``(*by, lob_key, pairs)`` groups: the
     'Sanitary' group's pairs, else (unless ``named_only``) the uncategorised
     group's, else 0; likewise for 'Storm'."""
     lob = F.col("lob_key")
@@ -105,12 +107,12 @@ def request_call_counts(groups: DataFrame, named_only: bool = False) -> DataFram
     def group(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("pairs")))
 
-    per = groups.groupBy("project_id").agg(
+    per = groups.groupBy(*by).agg(
         group(lob == SANITARY).alias("_s"), group(lob == STORM).alias("_t"), group(lob.isNull()).alias("_n")
     )
     fallback = F.lit(None) if named_only else F.col("_n")
     return per.select(
-        "project_id",
+        *by,
         _zero(F.coalesce(F.col("_s"), fallback)).alias("sani_call_count"),
         _zero(F.coalesce(F.col("_t"), fallback)).alias("storm_call_count"),
     )
