@@ -72,13 +72,13 @@ def score_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document."""
-    return score_toxicity(spark, _documents(spark, data_dir), data_dir)
+    """Toxicity of every document; 0 for all if there are no labels to learn from."""
+    return score_toxicity(spark, _documents(spark, data_dir), data_dir).fillna(0, ["score", "predicted"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of every document."""
-    return score_quality(spark, _documents(spark, data_dir), data_dir)
+    """Quality of every document; 0 for all if there are no labels to learn from."""
+    return score_quality(spark, _documents(spark, data_dir), data_dir).fillna(0, ["score", "predicted"])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
