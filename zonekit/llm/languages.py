@@ -241,25 +241,26 @@ def _summed_bits(batches: Iterator[pa.RecordBatch], frequent: FrequentSequences)
     for rows, data, offsets in blocks(batches, "text"):
         n_texts = rows.num_rows
         keys, firsts = _keys(data, offsets)
-        lettered = np.append(0, np.cumsum((keys & np.uint64(0xFFFF)) != _SPACE_CODE))[firsts]
-        size = np.where(np.diff(lettered) > 0, np.diff(firsts), 0)
-        text = np.repeat(np.arange(n_texts), np.diff(firsts))
-        keys, text = keys[size[text] > 0], text[size[text] > 0]
+        size = np.diff(firsts)
         bits, missed = frequent.bits_of(keys)
-        sums = np.stack([np.bincount(text, b, n_texts) for b in bits.T], axis=1)
-        order = missed[np.lexsort((keys[missed], text[missed]))]
+        sums = np.zeros((n_texts, bits.shape[1]))
+        if len(keys):
+            sums[size > 0] = np.add.reduceat(bits, firsts[:-1][size > 0], axis=0)
+        text = np.searchsorted(firsts, missed, "right") - 1
+        order = np.lexsort((keys[missed], text))
+        key, text = keys[missed][order], text[order]
         new = np.ones(len(order), bool)
-        new[1:] = (np.diff(text[order]) != 0) | (keys[order][1:] != keys[order][:-1])
+        new[1:] = (text[1:] != text[:-1]) | (key[1:] != key[:-1])
         starts = np.flatnonzero(new)
-        others = order[starts]
-        missing = pa.nulls(len(others))
+        key, text = key[starts], text[starts]
+        missing = pa.nulls(len(key), pa.int64())
         yield pa.RecordBatch.from_pydict(
             {
-                "row": np.append(row + np.arange(n_texts), row + text[others]),
-                "id": pa.concat_arrays([rows.column("id").cast(pa.int64()), missing.cast(pa.int64())]),
-                "key": pa.concat_arrays([pa.nulls(n_texts, pa.int64()), pa.array(keys[others].view(np.int64))]),
+                "row": np.append(row + np.arange(n_texts), row + text),
+                "id": pa.concat_arrays([rows.column("id").cast(pa.int64()), missing]),
+                "key": pa.concat_arrays([pa.nulls(n_texts, pa.int64()), pa.array(key.view(np.int64))]),
                 "n": np.append(size, np.diff(np.append(starts, len(order)))).astype(np.int64),
-                "sums": pa.array([*sums, *[None] * len(others)], pa.list_(pa.float64())),
+                "sums": pa.array([*sums, *[None] * len(key)], pa.list_(pa.float64())),
             }
         )
         row += n_texts
