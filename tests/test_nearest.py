@@ -3,8 +3,11 @@
 import math
 import random
 
+import pytest
+
 import rule_model as ref
 from conftest import data_dir
+from zonekit.operators import nearest
 from zonekit.operators.nearest import nearest_points
 from zonekit.plans.asset_links import nearest_request_assets
 
@@ -60,3 +63,27 @@ def test_lone_crowded_and_far_places(spark):
 def test_nothing_to_find(spark):
     queries = spark.createDataFrame([(1, "a", 0.0, 0.0)], "query long, kind string, x double, y double")
     assert nearest_points(queries, spark.createDataFrame([], "kind string, x double, y double, name long"), ["name"]).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [0, 600])
+def test_queries_of_a_cell_search_together(spark, monkeypatch, crowd):
+    rng = random.Random(8)
+    points = [("a", rng.uniform(0, 90_000), rng.uniform(0, 90_000), i) for i in range(900)]
+    points += [("a", 500 + rng.random(), 500 + rng.random(), i) for i in range(900, 900 + crowd)]
+    queries = [(i, "a", 70_001 + rng.random() * 9, 70_001 + rng.random() * 9) for i in range(300)]
+    passed, searched = nearest._passed_on, []
+
+    def counted(held, *rest):
+        searched.append(held.count())
+        return passed(held, *rest)
+
+    monkeypatch.setattr(nearest, "_passed_on", counted)
+    found = nearest_points(
+        spark.createDataFrame(queries, "query long, kind string, x double, y double"),
+        spark.createDataFrame(points, "kind string, x double, y double, name long"),
+        ["name"],
+    )
+    want = {q: min((round(math.dist((x, y), p[1:3]), 3), p[3]) for p in points)[1] for q, _, x, y in queries}
+    assert {r["query"]: r["name"] for r in found.collect()} == want
+    # A crowded cell makes all cells smaller, so the queries then lie in several.
+    assert len(searched) > 1 and (crowd or max(searched) == 1)
