@@ -165,7 +165,8 @@ def whitened(
         for batch in batches:
             if batch.num_rows:
                 x = matrix(pa.chunked_array([batch.column("levels")]))
-                places = (x - mean) @ scaled
+                # Summed row by row: in a matrix product, equal rows may differ in their last bits.
+                places = np.stack([((x - mean) * direction).sum(axis=1) for direction in scaled.T], axis=1)
                 lists = pa.ListArray.from_arrays(np.arange(0, places.size + 1, places.shape[1], dtype=np.int32), places.ravel())
                 yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "squares": (x * x).sum(axis=1), "cross": x @ sums, "places": lists})
 
