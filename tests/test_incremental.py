@@ -4,6 +4,7 @@ import pytest
 
 from conftest import data_dir
 from zonekit.config import RefreshConfig
+from zonekit.operators.spatial_join import SpatialIndex
 from zonekit.operators.table_diff import table_diff, with_diff
 from zonekit.plans.incremental import run_incremental
 from zonekit.plans.refresh import ZoneRefresh
@@ -57,3 +58,16 @@ def test_equals_a_full_refresh_after_each_step(spark, monkeypatch):
             names = sorted(c for c in a if a[c] != b[c]) if a and b else []
             kind = "update" if a and b else "insert" if b else "delete"
             assert (changes[objectid]["change"], changes[objectid]["changed_columns"]) == (kind, names)
+
+
+def test_a_run_joins_only_what_changed(spark, monkeypatch):
+    d, root = data_dir("sf0.01"), new_folder(spark, "test")
+    log = read_changes(spark, d).where("source = 'sani_lines'")
+    run_incremental(spark, d, log.limit(0), root)
+
+    found, pairs = [], SpatialIndex.pairs
+    with monkeypatch.context() as watched:
+        watched.setattr(SpatialIndex, "pairs", lambda *args, **rest: found.append(pairs(*args, **rest)) or found[-1])
+        run_incremental(spark, d, log, root)
+    joined = {(r["layer"], r["feature"]) for df in found for r in df.select("layer", "feature").collect()}
+    assert joined and joined <= {("sani_lines", r["facility_id"]) for r in log.collect()}

@@ -1,43 +1,54 @@
 """Incremental refresh: recompute only the buffers that source changes reach.
 
 Changes arrive as a log beside the source tables.  Each committed version of the
-refreshed table records how much of the log it has seen and the rules it was computed
-by, in the same commit marker, so a run stopped at any moment leaves the version before
-it and its record.  The next run takes the changes that came since, and
-
-* joins only the changed shapes (as they were and as they are, as stored and relabelled)
-  against the buffers, with the same spatial index as the refresh,
-* adds buffers whose own row changed, buffers whose project id a list row changed, and
-  buffers meeting boundaries whose registry row changed,
+refreshed table records how much of the log it has seen, the rules it was computed by and
+where its pairs of buffers and features that meet are kept, all in the same commit marker,
+so a run stopped at any moment leaves the version before it and its record.  The next run
+takes the changes that came since, and
+
+* brings the pairs up to date: those of changed features and of buffers with another shape
+  give way to new ones, and only these features and buffers are joined in space,
+* finds the buffers reached: those that lost or gained a pair, those whose own row changed
+  and those whose project id a list row changed,
 * closes that set over shared project ids (pooled values depend on all buffers of an id),
 
-then refreshes just those buffers and merges them into the previous table.  The result
-equals a full refresh.  Other rules, or a change in whether any pump station or force
-main exists at all (which decides whether the flags are written), reach every buffer,
+then refreshes just those buffers from their pairs and merges them into the previous table.
+The result equals a full refresh.  Other rules, or a change in whether any pump station or
+force main exists at all (which decides whether the flags are written), reach every buffer,
 so such a run is a full refresh.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import GridSpec, RefreshConfig
-from ..functions.geometry import with_srid
-from ..operators.spatial_join import SpatialIndex
 from ..operators.table_diff import table_diff
 from ..sources.changes import ChangedSources, read_changes
 from ..sources.publish import last_commit, publish, read_current
-from ..sources.schemas import SCHEMAS, SPATIAL_TABLES
+from ..sources.schemas import SCHEMAS
 from ..sources.workspace import new_folder, written
 from . import staging
 from .refresh import ZoneRefresh
 
 _LISTS = ("county_projects", "storm_projects")
-_LAYERS = [t for t in SPATIAL_TABLES if t != "project_buffers"]
+# The tables whose rows decide what each layer holds.
+_TABLES_OF = {
+    "sani_insp": ["tv_inspections"],
+    "storm_insp": ["tv_inspections"],
+    "sani_lines": ["sani_lines"],
+    "storm_lines": ["storm_lines"],
+    "sani_structures": ["sani_structures"],
+    "storm_structures": ["storm_structures"],
+    "capital": ["project_boundaries", "project_registry"],
+    "requests": ["work_requests"],
+    "priority": ["priority_lines"],
+}
 _KEY_OF = {table: schema.fieldNames()[0] for table, schema in SCHEMAS.items()}
 
 
@@ -50,38 +61,83 @@ def _rules(config: RefreshConfig, sources: ChangedSources) -> dict:
     }
 
 
-def affected_buffers(before: ChangedSources, now: ChangedSources, since: int, config: RefreshConfig) -> DataFrame:
-    """``objectid`` of the buffers whose refreshed values may differ between two states of the
-    source tables, ``now`` having seen changes after ``since``."""
-    recent = written(now.log.where(F.col("change_id") > since).select("source", *sorted(set(_KEY_OF.values()))), "recent-changes")
+class Changes:
+    """What differs between two states of the source tables, ``now`` having seen the changes
+    after ``since``, and what follows for the pairs that :meth:`ZoneRefresh.layer_pairs` finds."""
 
-    def changed(table: str, *columns: str) -> DataFrame:
-        """Changed rows as they were and as they are."""
+    def __init__(self, spark: SparkSession, before: ChangedSources, now: ChangedSources, since: int, config: RefreshConfig):
+        self.spark, self.before, self.now, self.config = spark, before, now, config
+        columns = ["source", *sorted(set(_KEY_OF.values()))]
+        self.recent = written(now.log.where(F.col("change_id") > since).select(*columns), "recent-changes")
+
+    def _rows(self, table: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """Changed rows of a table as they were and as they are."""
         key = _KEY_OF[table]
-        ids = recent.where(F.col("source") == table).select(key).distinct()
-        old, new = (s[table].join(ids, key, "left_semi").select(*columns) for s in (before, now))
-        return old.unionByName(new)
-
-    zones = now["project_buffers"].select("objectid", "project_id", "shape")
-    own = written(changed("project_buffers", "objectid", "project_id"), "changed-buffers")
-    ids = own.select("project_id")
-    for table in _LISTS:
-        ids = ids.unionByName(changed(table, "project_id"))
-    refs = recent.where("source = 'project_registry'").select("project_ref").distinct()
-    shapes = now["project_boundaries"].join(refs, "project_ref", "left_semi").select("shape")
-    for table in _LAYERS:
-        shapes = shapes.unionByName(changed(table, "shape"))
-    # Few shapes changed; they are matched as stored and relabelled, since staged layers
-    # are relabelled before use.
-    shapes = written(shapes, "changed-shapes")
-    shapes = shapes.unionByName(shapes.select(with_srid(F.col("shape"), config.target_srid).alias("shape")))
-    index = SpatialIndex.build(zones.select("objectid", "shape"), config.grid)
-    hit = own.select("objectid").unionByName(index.pairs(shapes).select("objectid")).distinct()
-    hit = written(hit, "hit-buffers")
-    index.release()
-    hit_ids = zones.join(hit, "objectid", "left_semi").select("project_id").unionByName(ids)
-    by_id = zones.join(hit_ids.where("project_id is not null").distinct(), "project_id", "left_semi")
-    return written(hit.unionByName(by_id.select("objectid")).distinct(), "affected-buffers")
+        ids = self.recent.where(F.col("source") == table).select(key).distinct()
+        old, new = (s[table].join(ids, key, "left_semi").select(*columns) for s in (self.before, self.now))
+        return old, new
+
+    def _features(self) -> DataFrame:
+        """``(layer, id)`` of the changed features.  Rows without an id can't be followed
+        from one state to the next, so they always count as changed."""
+        found = self.spark.createDataFrame([(layer, None) for layer in _TABLES_OF], "layer string, id long")
+        for layer, tables in _TABLES_OF.items():
+            own = self.recent.where(F.col("source").isin(tables))
+            found = found.unionByName(own.select(F.lit(layer).alias("layer"), F.col(_KEY_OF[tables[0]]).alias("id")))
+        return written(found.distinct(), "changed-features")
+
+    def _found(self, data_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+        job = ZoneRefresh(self.spark, data_dir, self.config, one_join=True, tables=tables)
+        pairs = written(job.layer_pairs().drop("project_id"), "new-pairs")
+        job.release()
+        return pairs
+
+    def pairs(self, data_dir: str, old: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs as they are now, from the ``old`` ones, and ``objectid`` of the buffers
+        whose pairs changed."""
+        tables = self.now.tables()
+        zones = tables["project_buffers"]
+        was, now = self._rows("project_buffers", "objectid", "shape")
+        same = was.withColumnRenamed("shape", "old_shape").join(now, "objectid").where(F.col("old_shape").eqNullSafe(F.col("shape")))
+        moved = was.select("objectid").unionByName(now.select("objectid")).distinct()
+        moved = written(moved.join(same, "objectid", "left_anti"), "moved-buffers")
+
+        features = self._features()
+        changed = dict(tables, project_buffers=zones.join(moved, "objectid", "left_anti"))
+        for layer, (table, *_) in _TABLES_OF.items():
+            ids = features.where(F.col("layer") == layer).select("id")
+            changed[table] = tables[table].join(ids, F.col(_KEY_OF[table]).eqNullSafe(F.col("id")), "left_semi")
+        new = self._found(data_dir, changed).unionByName(
+            self._found(data_dir, dict(tables, project_buffers=zones.join(moved, "objectid", "left_semi")))
+        )
+
+        gone = features.withColumnRenamed("layer", "of")
+        is_gone = (F.col("layer") == F.col("of")) & F.col("feature").eqNullSafe(F.col("id"))
+        still = old.join(moved, "objectid", "left_anti")
+        hit = still.join(gone, is_gone, "left_semi").select("objectid").unionByName(new.select("objectid"))
+        return still.join(gone, is_gone, "left_anti").unionByName(new), hit.unionByName(moved).distinct()
+
+    def affected_buffers(self, hit: DataFrame) -> DataFrame:
+        """``objectid`` of the buffers whose refreshed values may differ, given those whose
+        pairs changed."""
+        zones = self.now["project_buffers"].select("objectid", "project_id")
+        old, new = self._rows("project_buffers", "objectid", "project_id")
+        own = written(old.unionByName(new), "changed-buffers")
+        ids = own.select("project_id")
+        for table in _LISTS:
+            old, new = self._rows(table, "project_id")
+            ids = ids.unionByName(old).unionByName(new)
+        hit = written(own.select("objectid").unionByName(hit).distinct(), "hit-buffers")
+        hit_ids = zones.join(hit, "objectid", "left_semi").select("project_id").unionByName(ids)
+        by_id = zones.join(hit_ids.where("project_id is not null").distinct(), "project_id", "left_semi")
+        return written(hit.unionByName(by_id.select("objectid")).distinct(), "affected-buffers")
+
+
+def _kept(pairs: DataFrame, root: str) -> str:
+    """Writes the pairs beside the refreshed table; they count once a commit names them."""
+    path = f"{root}/pairs/{uuid.uuid4().hex}"
+    pairs.write.parquet(path)
+    return path
 
 
 def run_incremental(
@@ -101,20 +157,24 @@ def run_incremental(
     tables = now.tables()
     zones = tables["project_buffers"]
     expected = zones.count()
-    if done.get("rules") != rules:
-        job = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables)
+    if done.get("rules") != rules or "pairs" not in done:
+        whole = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables)
+        kept_pairs = _kept(whole.layer_pairs().drop("project_id"), root)
+        whole.release()
+        job = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables, pairs=spark.read.parquet(kept_pairs))
         new = job.refreshed()
     else:
         before = ChangedSources(spark, data_dir, log.where(F.col("change_id") <= done["seen"]))
-        affected = affected_buffers(before, now, done["seen"], config)
+        changes = Changes(spark, before, now, done["seen"], config)
+        pairs, hit = changes.pairs(data_dir, spark.read.parquet(done["pairs"]))
+        affected = changes.affected_buffers(hit)
+        kept_pairs = _kept(pairs, root)
         tables["project_buffers"] = written(zones.join(affected, "objectid", "left_semi"), "buffers-to-refresh")
-        job = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables)
+        job = ZoneRefresh(spark, data_dir, config, one_join=True, tables=tables, pairs=spark.read.parquet(kept_pairs))
         kept = spark.read.parquet(last["version"]).join(affected, "objectid", "left_anti")
         new = kept.join(zones.select("objectid"), "objectid", "left_semi").unionByName(job.refreshed())
-    note = json.dumps({"rules": rules, "seen": seen})
-    version = publish(new, root, expected_rows=expected, unique_key="objectid", note=note)
-    job.release()
-    return version
+    note = json.dumps({"rules": rules, "seen": seen, "pairs": kept_pairs})
+    return publish(new, root, expected_rows=expected, unique_key="objectid", note=note)
 
 
 def _two_runs(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
